@@ -37,7 +37,7 @@ def quarantine(
     """Add ``exception_reason`` and ``is_valid_record`` columns; keeps every row."""
     out = df.withColumn(reason_col, first_failing(rules))
     flag = valid if valid is not None else F.col(reason_col).isNull()
-    return out.withColumn(flag_col, flag)
+    return out.select(*df.columns, flag.alias(flag_col), reason_col)
 
 
 def required(col: str, reason: str) -> Rule:
