@@ -262,3 +262,33 @@ def csv_feed_round_trip_job(spark: SparkSession, feeds_dir: str, feed: str = "ra
     path = os.path.join(run_dir(spark, "csv_feed_round_trip"), feed)
     write_csv(raw, path)
     return read_csv(spark, path, feed_schema(feed))
+
+
+# ----------------------------------------------------------------------------- dirty stand-in feeds
+
+
+def _valid_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return SupplyChain(spark, feeds_dir).clean_sales.where(F.col("is_valid_record"))
+
+
+def dirty_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Valid clean sales rendered back as messy ``_raw`` text columns (dates, money, ids, statuses, tokens)."""
+    from shelfwise.plans import defects
+
+    rendered = defects.dirty_sales_columns(_valid_sales(spark, feeds_dir))
+    return rendered.select(*[f"{c}_raw" for c in defects.SALES_BUSINESS])
+
+
+def stamp_audit_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A raw-shaped sales feed rebuilt from valid clean sales with freshly stamped audit columns."""
+    from shelfwise.plans import defects
+
+    return defects.to_raw_sales_feed(defects.stamped_sales(_valid_sales(spark, feeds_dir)))
+
+
+def inject_anomalies_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The rebuilt sales feed with planted state conflicts and late duplicates."""
+    from shelfwise.plans import defects
+
+    stamped = defects.stamped_sales(_valid_sales(spark, feeds_dir))
+    return defects.to_raw_sales_feed(defects.sales_with_anomalies(stamped))

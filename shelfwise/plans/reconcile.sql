@@ -88,3 +88,14 @@ SELECT po_id, product_sk, ordered_qty, received_qty, ordered_qty - received_qty
             WHEN carrier_delay_days > 0 THEN 'CARRIER_LATE'
             ELSE 'ON_TIME' END AS fulfillment_status
 FROM j;
+
+CREATE OR REPLACE TEMP VIEW stream_stock_position AS
+SELECT CASE WHEN movement_type IN ('SALE', 'DAMAGE', 'TRANSFER_OUT') THEN from_warehouse_id ELSE to_warehouse_id END
+           AS warehouse_id,
+       sku_id, CAST(sum(quantity) AS BIGINT) AS stock_qty, CAST(count(*) AS BIGINT) AS movements,
+       max(movement_timestamp) AS last_movement_at
+FROM clean_movements
+WHERE is_valid_record
+  AND (CASE WHEN movement_type IN ('SALE', 'DAMAGE', 'TRANSFER_OUT') THEN from_warehouse_id ELSE to_warehouse_id END)
+      IS NOT NULL
+GROUP BY ALL;

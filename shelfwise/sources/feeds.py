@@ -60,6 +60,7 @@ FEED_COLUMNS: dict[str, tuple[str, ...]] = {
     "raw_warehouse_master": (
         "warehouse_id", "warehouse_name", "region", "timezone", "capacity_units", "active_flag",
     ),
+    "raw_fx_rates": ("rate_date", "base_currency", "target_currency", "exchange_rate"),
 }
 
 FEEDS = tuple(FEED_COLUMNS)
