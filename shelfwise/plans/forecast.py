@@ -178,25 +178,28 @@ def _weekday_dummies(day_number: np.ndarray) -> np.ndarray:
     return np.eye(7)[np.mod(day_number, 7).astype(int)]
 
 
-def _fit_penalised(X: np.ndarray, y: np.ndarray, l1: np.ndarray, l2: np.ndarray, iters: int = 3000) -> np.ndarray:
-    """Minimise ``0.5*|y - Xw|^2 + sum(l1*|w|) + 0.5*sum(l2*w^2)`` by accelerated proximal gradient."""
+def _fit_penalised(X: np.ndarray, y: np.ndarray, l1: np.ndarray, l2: np.ndarray, iters: int = 200) -> np.ndarray:
+    """Minimise ``0.5*|y - Xw|^2 + sum(l1*|w|) + 0.5*sum(l2*w^2)`` by iteratively reweighted ridge.
+
+    Each step solves ``(X'X + diag(l2 + l1/|w|)) w = X'y``, the quadratic
+    majoriser of the L1 term at the current ``w``; it only needs the Gram
+    matrix, so a step costs O(p^3) for p columns whatever the series length.
+    """
     p = X.shape[1]
-    lipschitz = np.linalg.norm(X, 2) ** 2 + float(np.max(l2, initial=0.0)) + 1e-12
-    step = 1.0 / lipschitz
-    w = np.linalg.lstsq(X, y, rcond=None)[0] if p else np.zeros(0)
-    w = np.where(l1 > 0, 0.0, w)
-    z, t_acc = w.copy(), 1.0
+    if p == 0:
+        return np.zeros(0)
+    gram = X.T @ X
+    xty = X.T @ y
+    base = gram + np.diag(l2) + 1e-10 * np.eye(p)
+    w = np.linalg.solve(base + np.diag(l1), xty)
     for _ in range(iters):
-        grad = X.T @ (X @ z - y) + l2 * z
-        v = z - step * grad
-        w_next = np.sign(v) * np.maximum(np.abs(v) - step * l1, 0.0)
-        t_next = (1.0 + np.sqrt(1.0 + 4.0 * t_acc * t_acc)) / 2.0
-        z = w_next + ((t_acc - 1.0) / t_next) * (w_next - w)
-        if np.max(np.abs(w_next - w), initial=0.0) < 1e-10:
+        weights = l1 / np.maximum(np.abs(w), 1e-9)
+        w_next = np.linalg.solve(base + np.diag(weights), xty)
+        if np.max(np.abs(w_next - w)) < 1e-10 * (1.0 + np.max(np.abs(w_next))):
             w = w_next
             break
-        w, t_acc = w_next, t_next
-    return w
+        w = w_next
+    return np.where(np.abs(w) < 1e-7, 0.0, w) * (l1 > 0) + w * (l1 == 0)
 
 
 def fit_and_forecast(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import forecast as fc
 from shelfwise.plans import marts, reconcile, risk, staging
-from shelfwise.session import configure
+from shelfwise.session import configure, cut_lineage
 from shelfwise.sources.feeds import read_feed
 
 
@@ -30,6 +30,7 @@ class SupplyChain:
         close_open: bool = False,
         dedupe_shipments: bool = False,
         forecast_model: str = "linear_weekly",
+        materialize: bool = True,
     ):
         self.spark = configure(spark)
         self.feeds_dir = feeds_dir
@@ -37,6 +38,11 @@ class SupplyChain:
         self.close_open = close_open
         self.dedupe_shipments = dedupe_shipments
         self.forecast_model = forecast_model
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """Cut the lineage of an intermediate that several consumers read (see :func:`cut_lineage`)."""
+        return cut_lineage(df) if self.materialize else df
 
     def raw(self, feed: str) -> DataFrame:
         return read_feed(self.spark, self.feeds_dir, feed, self.fmt)
@@ -117,7 +123,7 @@ class SupplyChain:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return marts.dim_product(self.clean_product)
+        return self._shared(marts.dim_product(self.clean_product))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -150,8 +156,8 @@ class SupplyChain:
     # -- reconciliation
     @cached_property
     def recon_inventory(self) -> DataFrame:
-        return reconcile.recon_inventory(
-            self.fact_receipts, self.fact_sales, self.fact_movements, self.fact_snapshots
+        return self._shared(
+            reconcile.recon_inventory(self.fact_receipts, self.fact_sales, self.fact_movements, self.fact_snapshots)
         )
 
     @cached_property
@@ -165,7 +171,7 @@ class SupplyChain:
     # -- forecast
     @cached_property
     def daily_demand(self) -> DataFrame:
-        return fc.daily_demand(self.fact_sales)
+        return self._shared(fc.daily_demand(self.fact_sales))
 
     @cached_property
     def daily_demand_filled(self) -> DataFrame:
@@ -181,7 +187,7 @@ class SupplyChain:
     @cached_property
     def forecast(self) -> DataFrame:
         """The forecast the risk model reads (``linear_weekly`` unless configured otherwise)."""
-        return self.demand_forecast()
+        return self._shared(self.demand_forecast())
 
     # -- risk
     @cached_property

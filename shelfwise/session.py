@@ -56,6 +56,27 @@ def work_dir(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared work folder when the context has no folder yet."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = os.path.join(work_dir(spark).rstrip("/"), "shelfwise", "_lineage_cuts")
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def cut_lineage(df):
+    """Materialise ``df`` reliably in the checkpoint folder and continue from the stored copy.
+
+    Used for small shared intermediates (aggregates sized by items and days)
+    that several parts of one plan read, so the upstream pipeline runs once
+    and a lost executor recovers from the stored files, not by recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of one job, below the work folder."""
     return os.path.join(work_dir(spark).rstrip("/"), "shelfwise", job, uuid.uuid4().hex)

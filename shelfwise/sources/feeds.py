@@ -79,13 +79,28 @@ def feed_path(feeds_dir: str, feed: str, fmt: str = "parquet") -> str:
     return os.path.join(feeds_dir, f"{feed}.{fmt}") if fmt == "parquet" else os.path.join(feeds_dir, feed)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Typing a feed is CPU-bound (regular expressions per value). A feed stored
+    as a handful of unsplittable files would be typed by a handful of tasks;
+    such a scan is dealt round-robin over the default parallelism first. A
+    large feed already has at least that many splits and is left untouched,
+    so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_feed(spark: SparkSession, feeds_dir: str, feed: str, fmt: str = "parquet") -> DataFrame:
     """Load one raw feed with its all-string schema from Parquet or a CSV folder with a header."""
     schema = feed_schema(feed)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(feed_path(feeds_dir, feed, fmt))
+        return spread_small_input(spark.read.schema(schema).parquet(feed_path(feeds_dir, feed, fmt)))
     if fmt == "csv":
-        return read_csv(spark, feed_path(feeds_dir, feed, fmt), schema)
+        return spread_small_input(read_csv(spark, feed_path(feeds_dir, feed, fmt), schema))
     raise ValueError(f"unsupported feed format: {fmt}")
 
 
