@@ -227,12 +227,14 @@ def type_snapshots(raw: DataFrame) -> DataFrame:
     )
 
 
-SNAPSHOT_KEY = (F.col("warehouse_id"), F.col("sku_id"), F.to_date("snapshot_date"))
+def snapshot_key() -> list[Column]:
+    """Snapshot identity: warehouse, item and UTC snapshot day."""
+    return [F.col("warehouse_id"), F.col("sku_id"), F.to_date("snapshot_date")]
 
 
 def clean_snapshots(raw: DataFrame) -> DataFrame:
     """One row per warehouse, item and UTC snapshot day: the newest resend wins."""
-    return keep_latest(type_snapshots(raw), list(SNAPSHOT_KEY))
+    return keep_latest(type_snapshots(raw), snapshot_key())
 
 
 # ----------------------------------------------------------------------------- purchase orders
@@ -443,17 +445,19 @@ def flatten_telemetry(raw: DataFrame) -> DataFrame:
     )
 
 
-TELEMETRY_NEWEST = (
-    F.col("record_updated_at").desc_nulls_last(),
-    F.col("event_timestamp").desc_nulls_last(),
-    F.col("event_position").desc_nulls_last(),
-)
+def telemetry_newest() -> list[Column]:
+    """Newest first: update time, then event time, then later position in the payload."""
+    return [
+        F.col("record_updated_at").desc_nulls_last(),
+        F.col("event_timestamp").desc_nulls_last(),
+        F.col("event_position").desc_nulls_last(),
+    ]
 
 
 def clean_telemetry(raw: DataFrame) -> DataFrame:
     """One event per tracking id and event name: newest update, then latest event time, then later position."""
     flat = flatten_telemetry(raw)
-    kept = keep_latest(flat, list(TELEMETRY_KEY), newest=list(TELEMETRY_NEWEST))
+    kept = keep_latest(flat, list(TELEMETRY_KEY), newest=telemetry_newest())
     return kept.select(*TELEMETRY_COLUMNS, "is_valid_record", "exception_reason")
 
 
