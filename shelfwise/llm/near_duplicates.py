@@ -11,10 +11,11 @@ texts form groups.
 2. Texts that share a band are candidates. Two of similarity 0.8 share none
    with probability 1e-7.
 3. Candidates are confirmed on their full sets: first each text against the
-   text of its bands that has most candidates itself, then, within bands that
-   still hold several groups, against others drawn by hash, and last against
-   every text of another group. So a group of n copies costs about n
-   comparisons, not n * n, and no pair that could join two groups is left out.
+   text of its bands that has most candidates itself. In bands that then still
+   hold several groups, texts with too many shingles of their own to be linked
+   with any other drop out; the rest meet texts drawn by hash, and last every
+   text of another group. So a group of n copies costs about n comparisons,
+   not n * n, and no pair that could join two groups is left out.
 4. Connected components give each text the smallest id of its group.
 """
 
@@ -135,30 +136,51 @@ def _confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity:
     return with_texts.select("a", "b", "left", "right").mapInArrow(compare, pairs.select("a", "b").schema)
 
 
-def _grouped(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` of bands that hold several groups, with each one's group."""
+def _open(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of bands that hold several groups, with their own group and the band's largest."""
     roots = connected_components(links)
     labelled = members.join(roots, members["doc_id"] == roots["node"], "left").drop("node")
     labelled = labelled.withColumn("root", F.coalesce("root", "doc_id"))
-    mixed = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return labelled.join(mixed.select("band"), "band")
+    sizes = labelled.groupBy("band", "root").agg(F.count("*").alias("size"))
+    largest = F.max_by("root", F.struct("size", "root")).alias("largest")
+    mixed = sizes.groupBy("band").agg(largest, F.count("*").alias("groups")).where("groups > 1")
+    return labelled.join(mixed.drop("groups"), "band")
 
 
-def _with_one(members: DataFrame, rank: Column, similarity: float) -> DataFrame:
-    """Each member paired with the one of highest rank in its band, if that is of another group."""
-    chosen = members.groupBy("band").agg(F.max_by(F.struct("doc_id", "root", "n_shingles", "bits"), rank).alias("y"))
-    pairs = members.alias("x").join(chosen, "band").where("x.root != y.root").where(_alike("x", "y", similarity))
-    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+def _linkable(rest: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """``rest`` without the texts that can't link with any other.
+
+    A text shares at least the share ``similarity`` of its shingles with each
+    text it is linked with. So one that has more shingles of its own than that
+    leaves, such as a heavily edited copy, needs no comparison.
+    """
+
+    def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in split(batch["text"], SPACED_LOWER):
+                sets = [s.astype(np.int64) for s in shingle_sets(words, shingle_words)]
+                ids = batch["doc_id"].slice(words.first_row, len(sets))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "shingles"])
+
+    open_texts = texts.join(rest.select("doc_id").distinct(), "doc_id", "left_semi")
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<bigint>"
+    shingles = open_texts.mapInArrow(shingles_of, schema).select("doc_id", F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = shingles.join(common, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
+    return rest.join(shared, "doc_id").where(F.col("shared") >= similarity * F.col("n_shingles")).drop("shared")
+
+
+def _pairs(left: DataFrame, right: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of a band that are of two groups and may be similar enough."""
+    pairs = left.alias("x").join(right.alias("y"), "band").where("x.root != y.root").where(_alike("x", "y", similarity))
+    x, y = F.col("x.doc_id"), F.col("y.doc_id")
+    return pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
 
-def _with_all(members: DataFrame, similarity: float) -> DataFrame:
-    """Every pair of a band that is of two groups; those outside a band's largest group meet all others."""
-    sizes = members.groupBy("band", "root").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("band").agg(F.max_by("root", F.struct("size", "root")).alias("largest"))
-    outside = members.join(largest, "band").where("root != largest")
-    pairs = outside.alias("x").join(members.alias("y"), "band").where("x.root != y.root")
-    pairs = pairs.where(_alike("x", "y", similarity))
-    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+def _one_each(members: DataFrame, rank: Column) -> DataFrame:
+    """The member of highest rank of each band."""
+    chosen = members.groupBy("band").agg(F.max_by(F.struct("doc_id", "root", "n_shingles", "bits"), rank).alias("one"))
+    return chosen.select("band", "one.*")
 
 
 def near_duplicate_groups(
@@ -191,19 +213,22 @@ def near_duplicate_groups(
     links = links.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
 
     alone = members.withColumn("root", F.col("doc_id"))
-    pairs = _with_one(alone, F.struct("crowd", "doc_id"), similarity)
-    best = pairs.groupBy("a", "b").agg(F.count("*").alias("bands"))
-    best = best.groupBy("a").agg(F.max_by("b", F.struct("bands", "b")).alias("b"))
-    found = store(_confirm(best, texts, shingle_words, similarity), "similar_pairs")
-    for pairs_of in (
-        lambda rest: _with_one(rest, F.struct(F.xxhash64("doc_id", "band"), "doc_id"), similarity),
-        lambda rest: _with_all(rest, similarity),
-    ):
-        rest = store(_grouped(members, found), "open_candidates")
-        pairs = store(pairs_of(rest).distinct(), "candidate_pairs")
-        found = found.union(store(_confirm(pairs, texts, shingle_words, similarity), "similar_pairs"))
-
-    roots = connected_components(found.union(links))
+    centres = _one_each(alone, F.struct("crowd", "doc_id")).alias("y")
+    near = alone.alias("x").join(centres, "band").where("x.root != y.root").where(_alike("x", "y", similarity))
+    near = near.groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).agg(F.count("*").alias("bands"))
+    best = near.groupBy("a").agg(F.max_by("b", F.struct("bands", "b")).alias("b"))
+    found = store(_confirm(best, texts, shingle_words, similarity), "similar_pairs").union(links)
+
+    rest = store(_linkable(_open(members, found), texts, shingle_words, similarity), "open_candidates")
+    drawn = _one_each(rest.where("root = largest"), F.struct(F.xxhash64("doc_id", "band"), "doc_id"))
+    pairs = store(_pairs(rest.where("root != largest"), drawn, similarity), "candidate_pairs")
+    found = found.union(store(_confirm(pairs, texts, shingle_words, similarity), "similar_pairs"))
+
+    rest = store(_open(rest.drop("root", "largest"), found), "open_candidates")
+    pairs = store(_pairs(rest.where("root != largest"), rest, similarity), "candidate_pairs")
+    found = found.union(store(_confirm(pairs, texts, shingle_words, similarity), "similar_pairs"))
+
+    roots = connected_components(found)
     grouped = sketches.join(roots, sketches["doc_id"] == roots["node"], "left")
     return grouped.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 

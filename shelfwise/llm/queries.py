@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import find_benchmark_passages
+from shelfwise.llm.host_rules import judge_texts
+from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicate_groups
+from shelfwise.llm.sharding import plan_shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +36,27 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its set of word pairs, its group of near copies, and whether it is the one to keep."""
     groups = near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=2)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, its source's words and target, and the words that the mix takes of it."""
+    mixed = mix_sources(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its size, its shard of nearly equal bytes, and its place in it."""
+    return plan_shards(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its quality measures, whether it fails them, and whether it and its host are kept."""
+    return judge_texts(_table(spark, folder, "documents"))
