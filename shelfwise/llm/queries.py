@@ -11,6 +11,7 @@ from shelfwise.llm.decontamination import find_benchmark_passages
 from shelfwise.llm.host_rules import judge_texts
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicate_groups
+from shelfwise.llm.repeated_passages import remove_repeated_passages
 from shelfwise.llm.sharding import plan_shards
 
 
@@ -60,3 +61,9 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 def host_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its quality measures, whether it fails them, and whether it and its host are kept."""
     return judge_texts(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those removed as repeated passages, and a digest of the words kept."""
+    kept = remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
