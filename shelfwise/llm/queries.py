@@ -13,6 +13,8 @@ from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.repeated_passages import remove_repeated_passages
 from shelfwise.llm.sharding import plan_shards
+from shelfwise.llm.toxicity import toxicity_scores, train_toxicity_model
+from shelfwise.llm.web_archives import archive_pages, read_packages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +69,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those removed as repeated passages, and a digest of the words kept."""
     kept = remove_repeated_passages(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity, from a model that never saw the held-out fifth of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = _table(spark, folder, "documents")
+    model = train_toxicity_model(documents, _table(spark, folder, "labels").where(~held_out))
+    scores = toxicity_scores(documents.select("doc_id", "text"), model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def web_archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: what its WARC record says after all pages were archived and read back."""
+    pages = _table(spark, folder, "pages")
+    records = read_packages(archive_pages(pages), payloads=False)
+    kind = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("page_id").cast(kind),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind),
+        "url",
+    )
