@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import find_benchmark_passages
 from shelfwise.llm.host_rules import judge_texts
 from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicate_groups
+from shelfwise.llm.personal_data import KINDS, find_personal_data
 from shelfwise.llm.repeated_passages import remove_repeated_passages
 from shelfwise.llm.sharding import plan_shards
 from shelfwise.llm.toxicity import toxicity_scores, train_toxicity_model
@@ -93,3 +94,17 @@ def web_archive_records(spark: SparkSession, folder: str) -> DataFrame:
         F.col("refers_to").cast(kind),
         "url",
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much personal data of each kind it has, and where."""
+
+    def places(*kinds: str) -> Column:
+        def written(kind: str) -> Column:
+            return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["stop"]))
+
+        return F.array_join(F.concat(*map(written, kinds)), ",")
+
+    found = find_personal_data(_table(spark, folder, "documents"))
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(places(*KINDS), 256).alias("base_sha256"), places(*KINDS, "other").alias("spans"))
