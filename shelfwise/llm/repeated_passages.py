@@ -103,7 +103,7 @@ def _repeated(documents: DataFrame, window_words: int) -> DataFrame:
                 places = zip(
                     (anchor % np.uint64(shards)).tolist(), row.tolist(), (start - first).tolist(), (stop - first).tolist(),
                     words.starts[start].tolist(), words.ends[stop - 1].tolist(),
-                )
+                )
                 for shard, row_, start_, stop_, begin, end in places:
                     doc_id = ids[words.first_row + row_]
                     if doc_id is None:
@@ -121,20 +121,23 @@ def _repeated(documents: DataFrame, window_words: int) -> DataFrame:
 
     def locate(table: pa.Table) -> pa.Table:
         """All occurrences but the first of each passage of the shard, as spans."""
-        found = [r for r in zip(*(table[c].to_pylist() for c in names[1:])) if r[3] is None]
-        rows = sorted(r for r in zip(*(table[c].to_pylist() for c in names[1:])) if r[3] is not None)
+        found, firsts = [], {}
+        rows = list(zip(*(table[c].to_pylist() for c in names[1:])))
+        for row in sorted(r for r in rows if r[3] is not None):
+            first = firsts.setdefault(row[3], row)
+            if first[:2] != row[:2]:
+                found.append(row)  # all of it has occurred before
+        found += [r for r in rows if r[3] is None]
+
         numbers: dict[bytes, int] = {}
+        coded = [tuple([numbers.setdefault(w, len(numbers)) for w in text.split()]) for text in firsts]
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        coded = []
-        for doc_id, start, _, text in rows:
-            coded.append(tuple(numbers.setdefault(w, len(numbers)) for w in text.split()))
-            for i in range(len(coded[-1]) - window_words + 1):
-                passage = coded[-1][i : i + window_words]
-                if not automaton.exists(passage):
-                    automaton.add_word(passage, (doc_id, start + i))
-        if rows:
+        for (doc_id, start, _, _), text in zip(reversed(firsts.values()), reversed(coded)):
+            for i in range(len(text) - window_words, -1, -1):
+                automaton.add_word(text[i : i + window_words], (doc_id, start + i))  # the earliest comes last and stays
+        if coded:
             automaton.make_automaton()
-        for (doc_id, start, _, _), text in zip(rows, coded):
+        for (doc_id, start, _, _), text in zip(firsts.values(), coded):
             for last, first in automaton.iter(text):
                 at = start + last + 1 - window_words
                 if first != (doc_id, at):
