@@ -152,7 +152,8 @@ def _linkable(rest: DataFrame, texts: DataFrame, shingle_words: int, similarity:
 
     A text shares at least the share ``similarity`` of its shingles with each
     text it is linked with. So one that has more shingles of its own than that
-    leaves, such as a heavily edited copy, needs no comparison.
+    leaves, such as a heavily edited copy, needs no comparison. ``shared``
+    counts the shingles that others have too, which bounds each comparison.
     """
 
     def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,19 +168,22 @@ def _linkable(rest: DataFrame, texts: DataFrame, shingle_words: int, similarity:
     shingles = open_texts.mapInArrow(shingles_of, schema).select("doc_id", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     shared = shingles.join(common, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
-    return rest.join(shared, "doc_id").where(F.col("shared") >= similarity * F.col("n_shingles")).drop("shared")
+    return rest.join(shared, "doc_id").where(F.col("shared") >= similarity * F.col("n_shingles"))
 
 
 def _pairs(left: DataFrame, right: DataFrame, similarity: float) -> DataFrame:
     """The pairs of a band that are of two groups and may be similar enough."""
     pairs = left.alias("x").join(right.alias("y"), "band").where("x.root != y.root").where(_alike("x", "y", similarity))
+    both = F.col("x.n_shingles") + F.col("y.n_shingles")
+    pairs = pairs.where((1 + similarity) * F.least("x.shared", "y.shared") >= similarity * both - 1e-6)
     x, y = F.col("x.doc_id"), F.col("y.doc_id")
     return pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
 
 def _one_each(members: DataFrame, rank: Column) -> DataFrame:
     """The member of highest rank of each band."""
-    chosen = members.groupBy("band").agg(F.max_by(F.struct("doc_id", "root", "n_shingles", "bits"), rank).alias("one"))
+    row = F.struct(*[c for c in members.columns if c != "band"])
+    chosen = members.groupBy("band").agg(F.max_by(row, rank).alias("one"))
     return chosen.select("band", "one.*")
 
 

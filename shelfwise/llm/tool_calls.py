@@ -16,7 +16,7 @@ from shelfwise.llm.stored import store
 #: The JSON types of a parameter, as the start of the type that Spark sees in a value.
 JSON_TYPES = {
     "integer": "BIGINT", "number": "BIGINT|DECIMAL|DOUBLE", "string": "STRING", "boolean": "BOOLEAN", "array": "ARRAY", "object": "OBJECT",
-}
+}
 
 
 def call_order(calls: DataFrame) -> DataFrame:
