@@ -46,12 +46,12 @@ def boolean_text(c: Column | str) -> Column:
 
 
 def strict_whole_number(c: Column | str, name: str) -> Column:
-    """Whole number or NULL; any other text fails the query with an error naming the column."""
+    """Whole number or NULL; any other text, or a number beyond 64 bits, fails the query and names the column."""
     c = _col(c)
     t = trim_ws(c)
     return (
         F.when(c.isNull(), F.lit(None).cast("long"))
-        .when(t.rlike(WHOLE_NUMBER), t.try_cast("long"))
+        .when(t.rlike(WHOLE_NUMBER) & t.try_cast("long").isNotNull(), t.try_cast("long"))
         .otherwise(F.raise_error(F.concat(F.lit(f"malformed whole number in {name}: "), c)).cast("long"))
     )
 

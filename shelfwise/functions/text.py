@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII white space stripped from both ends of every value: space, tab,
-# line feed, carriage return, form feed and vertical tab.
-WHITESPACE = " \t\n\r\f\v"
+# Stripped from both ends of every value: all white space that Unicode knows.
+WHITESPACE = "".join(map(chr, [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 # Placeholder that several feeds use for "no value".
 NULL_TOKEN = "N/A"
@@ -22,7 +21,7 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Strip all leading and trailing ASCII white space (Spark's trim only strips spaces)."""
+    """Strip all leading and trailing white space (Spark's trim only strips spaces)."""
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 

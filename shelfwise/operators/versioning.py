@@ -50,10 +50,10 @@ def repair_versions(
     with_next = next_version_start(latest, keys, start)
     s, e, n = F.col(start), F.col(end), F.col("next_effective_from")
     overlap = e.isNotNull() & n.isNotNull() & (e >= n)
-    if close_open:
-        overlap = overlap | (e.isNull() & n.isNotNull())
+    replaced = F.lit(close_open) & e.isNull() & n.isNotNull()
     status = (
-        F.when(s.isNull(), F.lit(MISSING_START_DATE))
+        F.when(replaced, F.lit(OVERLAP))
+        .when(s.isNull(), F.lit(MISSING_START_DATE))
         .when(e < s, F.lit(END_BEFORE_START))
         .when(overlap, F.lit(OVERLAP))
         .otherwise(F.lit(OK))

@@ -39,6 +39,7 @@ FROM graded;
 CREATE OR REPLACE TEMP VIEW clean_product_close_open AS
 WITH graded AS (
     SELECT *, CASE
+        WHEN effective_to IS NULL AND next_effective_from IS NOT NULL THEN 'OVERLAP'
         WHEN effective_from IS NULL THEN 'MISSING_START_DATE'
         WHEN effective_to < effective_from THEN 'END_BEFORE_START'
         WHEN next_effective_from IS NOT NULL AND (effective_to IS NULL OR effective_to >= next_effective_from)

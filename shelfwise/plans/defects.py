@@ -9,7 +9,7 @@ cluster layout.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,81 +22,47 @@ def bucket(seed_cols: Sequence[str], salt: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(salt), *[F.col(c) for c in seed_cols]), F.lit(1000))
 
 
-def _pick(b: Column, variants: Sequence[tuple[int, Column]], default: Column) -> Column:
-    """Choose a rendering by cumulative per-mille shares of ``b``."""
-    expr, edge = None, 0
-    for share, value in variants:
-        edge += share
-        expr = F.when(b < edge, value) if expr is None else expr.when(b < edge, value)
-    return default if expr is None else expr.otherwise(default)
-
-
-def render_instant(c: Column, b: Column) -> Column:
-    """Mostly ``Y-m-d H:M:S``; some serials, Unix seconds, ISO ``Z`` and ISO ``+05:30`` (same instant)."""
-    secs = F.unix_seconds(c)
-    serial = F.format_string("%.10f", F.lit(SERIAL_EPOCH_DAY) + secs / F.lit(float(SECONDS_PER_DAY)))
-    shifted = F.concat(F.date_format(c + F.expr("INTERVAL 5 HOURS 30 MINUTES"), "yyyy-MM-dd'T'HH:mm:ss"), F.lit("+05:30"))
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
-        _pick(
-            b,
-            [
-                (5, serial),
-                (5, secs.cast("string")),
-                (10, F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss"), F.lit("Z"))),
-                (10, shifted),
-            ],
-            F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
-        )
-    )
-
+def _instant_forms(c: Column, day: str = "yyyy-MM-dd") -> list[Column]:
+    """One instant as feeds write it; the first form is the usual one."""
+    seconds = F.unix_seconds(c)
+    return [
+        F.date_format(c, f"{day} HH:mm:ss"),
+        F.date_format(c, f"{day}'T'HH:mm:ss'Z'"),
+        seconds.cast("string"),
+        F.format_string("%.10f", SERIAL_EPOCH_DAY + seconds / SECONDS_PER_DAY),
+    ]
 
-def render_money(c: Column, b: Column, currency: Column | None = None) -> Column:
-    """Mostly ``1234.50``; some with a currency code and padding, some with a decimal comma."""
-    plain = F.format_string("%.2f", c.cast("double"))
-    tagged = F.concat(F.lit(" "), plain, F.lit(" "), currency if currency is not None else F.lit("USD"), F.lit(" "))
-    return _pick(b, [(10, tagged), (5, F.translate(plain, ".", ","))], plain)
 
+def _money_forms(c: Column) -> list[Column]:
+    amount = F.format_string("%.2f", c.cast("double"))
+    return [amount, F.translate(amount, ".", ","), F.concat(F.lit(" "), amount)]
 
-def render_id(c: Column, b: Column) -> Column:
-    """Ids sometimes padded or lower case."""
-    return _pick(b, [(5, F.concat(F.lit("  "), c, F.lit(" "))), (5, F.lower(c))], c)
-
-
-def render_status(c: Column, b: Column) -> Column:
-    """Statuses sometimes lower case, padded or tab-led title case."""
-    return _pick(
-        b, [(5, F.lower(c)), (5, F.concat(F.lit(" "), c, F.lit(" "))), (5, F.concat(F.lit("\t"), F.initcap(c)))], c
-    )
 
+def _word_forms(c: Column) -> list[Column]:
+    return [c, F.lower(c), F.concat(F.lit(" "), c, F.lit(" ")), F.concat(F.lit("\t"), F.initcap(c))]
 
-def render_optional(c: Column, b: Column) -> Column:
-    """Optional text: NULL becomes one of the null tokens seen in feeds."""
-    token = _pick(b, [(200, F.lit("")), (200, F.lit("N/A")), (200, F.lit("null"))], F.lit(None).cast("string"))
-    return F.when(c.isNull(), token).otherwise(c)
 
-
-def render_integer(c: Column, b: Column) -> Column:
-    """Integers sometimes padded with a leading space."""
-    return _pick(b, [(5, F.concat(F.lit(" "), c.cast("string")))], c.cast("string"))
-
-
-RENDERERS = {
-    "instant": render_instant,
-    "money": render_money,
-    "id": render_id,
-    "status": render_status,
-    "optional": render_optional,
-    "integer": render_integer,
-    "text": lambda c, b: c.cast("string"),
+#: Kind of value -> its forms, usual one first.
+FORMS: dict[str, Callable[[Column], list[Column]]] = {
+    "instant": _instant_forms,
+    "money": _money_forms,
+    "word": _word_forms,
+    "integer": lambda c: [c.cast("string"), F.concat(F.lit(" "), c.cast("string"))],
+    "optional": lambda c: [F.coalesce(c, F.lit(token)) for token in ("N/A", "", "null")],
 }
 
 
-def dirty_columns(df: DataFrame, spec: Mapping[str, str], seed_cols: Sequence[str]) -> DataFrame:
-    """Render each column of ``spec`` (name -> kind) as messy text in ``<name>_raw``; other columns stay."""
+def dirty_columns(df: DataFrame, spec: Mapping[str, str], seed_cols: Sequence[str], per_mille: int = 50) -> DataFrame:
+    """Render each column of ``spec`` (name -> kind) as text in ``<name>_raw``; other columns stay.
+
+    ``per_mille`` of the rows take one of the unusual forms of their kind, all equally often.
+    """
     out = df
     for name, kind in spec.items():
-        b = bucket(seed_cols, name)
-        out = out.withColumn(f"{name}_raw", RENDERERS[kind](F.col(name), b))
+        usual, *others = FORMS[kind](F.col(name))
+        draw = bucket(seed_cols, name)
+        unusual = F.get(F.array(*others), (draw % len(others)).cast("int"))
+        out = out.withColumn(f"{name}_raw", F.when(draw < per_mille, unusual).otherwise(usual))
     return out
 
 
@@ -107,17 +73,17 @@ def stamp_audit_columns(
     feed: str,
     seed_cols: Sequence[str],
     load_at: str = "2026-02-03 03:15:00",
+    most_lag_hours: int = 72,
 ) -> DataFrame:
     """Add source system, a lagged update time, the load time and a monthly batch id (typed).
 
-    The update lags the event by minutes for most rows and by 1 to 30 days for
-    a few, but never passes the load time; the batch id names the event's month
+    The update comes up to ``most_lag_hours`` after the event, evenly spread,
+    but never after the load; the batch id names the event's month
     and the feed. Render the instants with :func:`render_audit` to get text.
     """
     b = bucket(seed_cols, "audit")
-    lag_minutes = F.when(b < 950, b).when(b < 990, (b - 949) * 1440).otherwise((b - 989) * 4320)
     load = F.to_timestamp(F.lit(load_at))
-    updated = F.least(F.col(event_col) + F.make_dt_interval(mins=lag_minutes.cast("int")), load)
+    updated = F.least(F.col(event_col) + F.make_dt_interval(hours=(b % most_lag_hours).cast("int")), load)
     return df.select(
         *df.columns,
         F.lit(source).alias("source_system"),
@@ -182,17 +148,17 @@ def inject_anomalies(
 # ----------------------------------------------------------------------------- sales feed built from a clean table
 
 SALES_RENDERING = {
-    "order_id": "id",
+    "order_id": "word",
     "order_line": "integer",
     "order_timestamp": "instant",
-    "sku_id": "id",
-    "warehouse_id": "id",
+    "sku_id": "word",
+    "warehouse_id": "word",
     "ordered_qty": "integer",
     "fulfilled_qty": "integer",
     "unit_price_foreign": "money",
     "discount_amount_foreign": "money",
-    "currency_code": "status",
-    "status": "status",
+    "currency_code": "word",
+    "status": "word",
     "cancel_reason": "optional",
     "customer_promised_delivery_date": "instant",
 }

@@ -182,6 +182,11 @@ def lead_time_status_by_supplier_job(spark: SparkSession, feeds_dir: str) -> Dat
     return reports.lead_time_status_by_supplier(chain.recon_lead_times, chain.fact_purchase_orders)
 
 
+def supplier_fill_rate_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    chain = SupplyChain(spark, feeds_dir)
+    return reports.supplier_fill_rate(chain.recon_lead_times, chain.fact_purchase_orders)
+
+
 def approx_supplier_delay_quantiles_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     chain = SupplyChain(spark, feeds_dir)
     return reports.approx_delay_quantiles(

@@ -129,6 +129,29 @@ def lead_time_status_by_supplier(recon: DataFrame, fact_pos: DataFrame) -> DataF
     )
 
 
+def supplier_fill_rate(recon: DataFrame, fact_pos: DataFrame) -> DataFrame:
+    """Received over ordered quantity per supplier: in total, per PO line, and without goods still under way.
+
+    A reconciliation row counts once for each distinct supplier its PO shows.
+    Rates may pass 1, and are NULL where nothing was ordered.
+    """
+    rows = recon.join(_owners(fact_pos, "supplier_id"), "po_id", "inner")
+    ordered, received = F.col("ordered_qty"), F.col("received_qty")
+    due = ~F.coalesce(F.col("fulfillment_status").isin("PENDING_SHIPMENT", "IN_TRANSIT"), F.lit(False))
+
+    def rate(part, whole):
+        return F.when(whole > 0, part.cast("double") / whole)
+
+    return rows.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.sum(ordered).cast("long").alias("ordered_qty"),
+        F.sum(received).cast("long").alias("received_qty"),
+        rate(F.sum(received), F.sum(ordered)).alias("fill_rate"),
+        F.avg(rate(received, ordered)).alias("avg_line_fill_rate"),
+        rate(F.sum(F.when(due, received)), F.sum(F.when(due, ordered))).alias("delivered_fill_rate"),
+    )
+
+
 def approx_delay_quantiles(
     recon: DataFrame, owners: DataFrame, owner: str, delay: str, accuracy: int = 10000
 ) -> DataFrame:
@@ -148,13 +171,17 @@ def approx_delay_quantiles(
     )
 
 
-def approx_distinct_orders_by_item(clean_sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Order lines and HyperLogLog++ distinct orders per SKU and UTC month of valid sales."""
+def approx_distinct_orders_by_item(clean_sales: DataFrame, log_entries: int = 15) -> DataFrame:
+    """Order lines and distinct orders per SKU and UTC month of valid sales.
+
+    A theta sketch counts exactly up to ``2 ** log_entries`` orders, and within
+    about 1% beyond.
+    """
     return (
         clean_sales.where(F.col("is_valid_record") & F.col("order_timestamp").isNotNull())
         .groupBy("sku_id", F.trunc(F.to_date("order_timestamp"), "month").alias("month"))
         .agg(
             F.count(F.lit(1)).cast("long").alias("order_lines"),
-            F.approx_count_distinct("order_id", rsd).cast("double").alias("distinct_orders"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("order_id", log_entries)).cast("double").alias("distinct_orders"),
         )
     )
