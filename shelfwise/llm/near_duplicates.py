@@ -41,6 +41,8 @@ BANDS, BAND_ROWS = 40, 5
 _HASHES = BANDS * BAND_ROWS
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, _HASHES, 1), dtype=np.uint64)
 _TIMES, _PLUS = _SEEDS[0] | np.uint64(1), _SEEDS[1]
+#: Numbers of 64 bits that tell how much two sets differ at least.
+_PARITIES = 16
 #: Shingles hashed at once.
 _BLOCK = 2048
 
@@ -153,7 +155,8 @@ def _linkable(rest: DataFrame, texts: DataFrame, shingle_words: int, similarity:
     A text shares at least the share ``similarity`` of its shingles with each
     text it is linked with. So one that has more shingles of its own than that
     leaves, such as a heavily edited copy, needs no comparison. ``shared``
-    counts the shingles that others have too, which bounds each comparison.
+    counts the shingles that others have too. Each of them flips one bit of
+    ``parities``, so two texts differ in at least as many shingles as bits.
     """
 
     def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +170,11 @@ def _linkable(rest: DataFrame, texts: DataFrame, shingle_words: int, similarity:
     schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, shingles array<bigint>"
     shingles = open_texts.mapInArrow(shingles_of, schema).select("doc_id", F.explode("shingles").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = shingles.join(common, "shingle").groupBy("doc_id").agg(F.count("*").alias("shared"))
+    place = F.pmod(F.xxhash64("shingle"), F.lit(64 * _PARITIES))
+    flag = F.expr("shiftleft(1L, cast(place % 64 as int))")
+    parities = [F.bit_xor(F.when(F.floor(F.col("place") / 64) == i, flag).otherwise(F.lit(0))) for i in range(_PARITIES)]
+    shared = shingles.join(common, "shingle").withColumn("place", place).groupBy("doc_id")
+    shared = shared.agg(F.count("*").alias("shared"), F.array(*parities).alias("parities"))
     return rest.join(shared, "doc_id").where(F.col("shared") >= similarity * F.col("n_shingles"))
 
 
@@ -175,7 +182,9 @@ def _pairs(left: DataFrame, right: DataFrame, similarity: float) -> DataFrame:
     """The pairs of a band that are of two groups and may be similar enough."""
     pairs = left.alias("x").join(right.alias("y"), "band").where("x.root != y.root").where(_alike("x", "y", similarity))
     both = F.col("x.n_shingles") + F.col("y.n_shingles")
-    pairs = pairs.where((1 + similarity) * F.least("x.shared", "y.shared") >= similarity * both - 1e-6)
+    flipped = sum((F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(_PARITIES)), F.lit(0))
+    common = F.least(F.col("x.shared"), F.col("y.shared"), (F.col("x.shared") + F.col("y.shared") - flipped) / 2)
+    pairs = pairs.where((1 + similarity) * common >= similarity * both - 1e-6)
     x, y = F.col("x.doc_id"), F.col("y.doc_id")
     return pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
 
