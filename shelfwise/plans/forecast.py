@@ -36,6 +36,12 @@ FORECAST_SCHEMA = "product_sk string, forecast_date date, predicted_sales_qty do
 # ----------------------------------------------------------------------------- history
 
 
+def sales_by_day(fact_sales: DataFrame) -> DataFrame:
+    """Fulfilled units per warehouse, item version and UTC day; NULLs are groups of their own."""
+    day = F.date_trunc("day", "order_timestamp").alias("order_timestamp")
+    return fact_sales.groupBy("warehouse_id", "product_sk", day).agg(F.sum("fulfilled_qty").alias("fulfilled_qty"))
+
+
 def daily_demand(fact_sales: DataFrame) -> DataFrame:
     """Fulfilled units per item version and UTC day; NULL days dropped, NULL versions kept as a group."""
     return (

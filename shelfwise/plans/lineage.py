@@ -154,15 +154,25 @@ class SupplyChain:
         return marts.fact_telemetry(self.clean_telemetry)
 
     # -- reconciliation
+    @cached_property
+    def sales_by_day(self) -> DataFrame:
+        """What stock and demand both need of the sales, so that the feed is cleaned once for the two."""
+        return self._shared(fc.sales_by_day(self.fact_sales))
+
+    @cached_property
+    def snapshot_stock(self) -> DataFrame:
+        """Stock of every snapshot, read once for the latest date and once for its rows."""
+        return self._shared(self.fact_snapshots.select(*reconcile.PAIR, "snapshot_date", "on_hand_qty"))
+
     @cached_property
     def recon_inventory(self) -> DataFrame:
         return self._shared(
-            reconcile.recon_inventory(self.fact_receipts, self.fact_sales, self.fact_movements, self.fact_snapshots)
+            reconcile.recon_inventory(self.fact_receipts, self.sales_by_day, self.fact_movements, self.snapshot_stock)
         )
 
     @cached_property
     def recon_inventory_signed_ledger(self) -> DataFrame:
-        return reconcile.recon_inventory_signed_ledger(self.fact_movements, self.fact_snapshots)
+        return reconcile.recon_inventory_signed_ledger(self.fact_movements, self.snapshot_stock)
 
     @cached_property
     def recon_lead_times(self) -> DataFrame:
@@ -171,7 +181,7 @@ class SupplyChain:
     # -- forecast
     @cached_property
     def daily_demand(self) -> DataFrame:
-        return self._shared(fc.daily_demand(self.fact_sales))
+        return fc.daily_demand(self.sales_by_day)
 
     @cached_property
     def daily_demand_filled(self) -> DataFrame:
