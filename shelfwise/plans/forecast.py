@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import ship_code
@@ -106,15 +106,20 @@ def linear_weekly(
     ``yhat(t) = mean_y[w] + b * (t - mean_t[w])``. ``t`` counts days from the
     first forecast day, so sums stay small and exact in 64-bit integers.
     """
-    start = horizon_start(calendar)
+    return _weekly_lines(history.withColumn("start", horizon_start(calendar)), horizon, weekly_min_days)
+
+
+def _weekly_lines(history: DataFrame, horizon: int, weekly_min_days: int) -> DataFrame:
+    """The forecast of ``horizon`` days from each version's own ``start``, which all its rows carry."""
     dec = "decimal(38,0)"
     h = history.select(
         "product_sk",
+        "start",
         F.dayofweek("sale_date").alias("weekday"),
-        F.datediff("sale_date", start).cast("long").alias("t"),
+        F.datediff("sale_date", "start").cast("long").alias("t"),
         F.col("units").cast("long").alias("y"),
     )
-    by_day = h.groupBy("product_sk", "weekday").agg(
+    by_day = h.groupBy("product_sk", "start", "weekday").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         F.sum("t").alias("st"),
         F.sum("y").alias("sy"),
@@ -123,7 +128,7 @@ def linear_weekly(
     )
     n, st, sy = F.col("n").cast(dec), F.col("st").cast(dec), F.col("sy").cast(dec)
     stt, sty = F.col("stt").cast(dec), F.col("sty")
-    per_product = by_day.groupBy("product_sk").agg(
+    per_product = by_day.groupBy("product_sk", "start").agg(
         F.sum("n").alias("N"),
         F.sum("st").alias("ST"),
         F.sum("sy").alias("SY"),
@@ -142,6 +147,7 @@ def linear_weekly(
     weekly = F.col("N") >= weekly_min_days
     fitted = per_product.select(
         "product_sk",
+        "start",
         weekly.alias("weekly"),
         F.when(weekly, F.col("sxy_within") / F.col("sxx_within"))
         .otherwise(pooled_sxy / pooled_sxx)
@@ -152,7 +158,7 @@ def linear_weekly(
     )
     days = fitted.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("t")
-    ).withColumn("forecast_date", F.date_add(start, F.col("t")))
+    ).withColumn("forecast_date", F.date_add("start", F.col("t")))
     level = F.element_at(F.col("levels"), F.dayofweek("forecast_date"))
     mt = F.when(F.col("weekly"), level["mt"]).otherwise(F.col("pooled_mt"))
     my = F.when(F.col("weekly"), level["my"]).otherwise(F.col("pooled_my"))
@@ -160,6 +166,37 @@ def linear_weekly(
     return days.select("product_sk", "forecast_date", finalize(yhat).alias("predicted_sales_qty"))
 
 
+def holdout_accuracy(
+    history: DataFrame, holdout_days: int = 28, weekly_min_days: int = WEEKLY_MIN_DAYS
+) -> DataFrame:
+    """How well the linear weekly forecast meets each version's own last days, had it not seen them.
+
+    Compares with a baseline: the mean of the last ``holdout_days`` days before.
+    Versions with fewer than two earlier days have no row. Relative errors are
+    NULL where nothing was sold.
+    """
+    whole = Window.partitionBy("product_sk")  # one row per day, so no more than the days of history
+    rows = history.withColumn("start", F.date_sub(F.max("sale_date").over(whole), holdout_days - 1))
+    earlier = F.col("sale_date") < F.col("start")
+    rows = rows.withColumn("train_days", F.count_if(earlier).over(whole)).where("train_days >= 2")
+    training = rows.where(earlier)
+    forecast = _weekly_lines(training, holdout_days, weekly_min_days).withColumnRenamed("forecast_date", "sale_date")
+    recent = training.where(F.datediff("start", "sale_date") <= holdout_days)
+    baseline = recent.groupBy("product_sk").agg(F.avg("units").alias("baseline"))
+    held = rows.where(~earlier).join(forecast, ["product_sk", "sale_date"]).join(baseline, "product_sk")
+
+    units, sold = F.col("units"), F.sum("units")
+    error = F.abs(units - F.col("predicted_sales_qty"))
+    return held.groupBy("product_sk", "train_days").agg(
+        sold.alias("actual_units"),
+        F.sum("predicted_sales_qty").alias("forecast_units"),
+        F.avg(error).alias("mae"),
+        F.when(sold > 0, F.sum(error) / sold).alias("wape"),
+        F.avg(F.when(units > 0, error / units)).alias("mape"),
+        F.when(sold > 0, F.sum(F.abs(units - F.col("baseline"))) / sold).alias("baseline_wape"),
+    )
+
+
 # ----------------------------------------------------------------------------- penalised models (grouped pandas)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.money import parse_money_comma_decimal, parse_money_separator_aware
 from shelfwise.functions.timestamps import parse_day_first, parse_month_first
-from shelfwise.plans import audits, reports, risk, staging
+from shelfwise.plans import audits, followups, forecast, reports, risk, staging
 from shelfwise.plans.lineage import SupplyChain
 from shelfwise.session import configure, run_dir
 from shelfwise.sources.feeds import feed_schema, read_csv, read_feed, write_csv
@@ -187,6 +187,33 @@ def supplier_fill_rate_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return reports.supplier_fill_rate(chain.recon_lead_times, chain.fact_purchase_orders)
 
 
+def recon_order_fulfillment_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    chain = SupplyChain(spark, feeds_dir)
+    return followups.order_fulfillment(chain.clean_sales, chain.clean_fulfillments)
+
+
+def lost_sales_by_item_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return followups.lost_sales_by_item(SupplyChain(spark, feeds_dir).clean_sales)
+
+
+def open_purchase_orders_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    chain = SupplyChain(spark, feeds_dir)
+    return followups.open_purchase_orders(chain.clean_purchase_orders, chain.clean_receipts)
+
+
+def unmatched_transfers_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return followups.unmatched_transfers(SupplyChain(spark, feeds_dir).clean_movements)
+
+
+def shipment_milestones_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    chain = SupplyChain(spark, feeds_dir)
+    return followups.shipment_milestones(chain.fact_telemetry, chain.fact_shipments)
+
+
+def forecast_holdout_accuracy_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return forecast.holdout_accuracy(SupplyChain(spark, feeds_dir).daily_demand_filled)
+
+
 def approx_supplier_delay_quantiles_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     chain = SupplyChain(spark, feeds_dir)
     return reports.approx_delay_quantiles(
