@@ -1,14 +1,15 @@
-"""Turning the tool calls of conversations into checked, ordered, canonical chat messages.
+"""Turning conversations with tool calls into checked, ordered, canonical chat messages.
 
 Calls meet their results by identifier, are put after the calls whose results
 they use, have their arguments checked against the tool's parameters, and
 become JSON with sorted keys and no spare white space. One row is one message,
-so a conversation may have any number of them.
+so a conversation may have any number of them. ``format_conversations`` gives
+every turn its message, ``format_tool_calls`` pairs calls with their results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.stored import store
@@ -41,23 +42,17 @@ def call_order(calls: DataFrame) -> DataFrame:
     return placed
 
 
-def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One chat message for each of ``calls``, with its result.
+def _rank() -> Column:
+    """Orders the results of one call, the earliest first."""
+    return F.struct(F.coalesce("turn", F.lit(0)).alias("turn"), "content")
 
-    Takes ``calls`` (conv_id, call_id, name, arguments as JSON text, uses: ids
-    of calls whose results it needs), ``results`` (conv_id, call_id, turn,
-    content) and ``tools`` (name, parameters: array of name, type, required).
-    Returns conv_id, ``step`` and call_id, which order a conversation's calls;
-    ``message``, canonical JSON; and ``problem``, the first of ``no_id``,
-    ``unplaced``, ``unknown_tool``, ``malformed_arguments``,
-    ``missing_argument``, ``unknown_argument``, ``wrong_type`` and
-    ``no_result``, or null. Of repeated results the earliest counts; repeated
-    calls stay, and other columns are ignored.
-    """
-    answer = F.min_by("content", F.struct(F.coalesce("turn", F.lit(0)), "content")).alias("result")
+
+def _checked_calls(calls: DataFrame, results: DataFrame, tools: DataFrame, *others: str) -> DataFrame:
+    """``calls`` with their ``step``, ``result``, ``parsed`` arguments and first ``problem``; ``others`` are columns to keep."""
+    answer = F.min_by("content", _rank()).alias("result")
     answers = results.groupBy("conv_id", "call_id").agg(answer, F.lit(True).alias("answered"))
     known = tools.groupBy("name").agg(F.min("parameters").alias("parameters"))
-    rows = calls.select("conv_id", "call_id", "name", "arguments")
+    rows = calls.select("conv_id", "call_id", "name", "arguments", *others)
     rows = rows.join(call_order(calls), ["conv_id", "call_id"], "left").join(answers, ["conv_id", "call_id"], "left").join(known, "name", "left")
 
     parsed = F.try_parse_json("arguments")
@@ -82,5 +77,63 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) ->
         .when(wrong, "wrong_type")
         .when(F.col("answered").isNull(), "no_result")
     )
+    return rows.withColumn("problem", problem)
+
+
+def _checked_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """``results`` with their ``problem``: ``no_id``, ``no_call``, ``repeated_result`` or null."""
+    called = calls.select("conv_id", "call_id").distinct().withColumn("called", F.lit(True))
+    firsts = results.groupBy("conv_id", "call_id").agg(F.min(_rank()).alias("first"))
+    rows = results.join(called, ["conv_id", "call_id"], "left").join(firsts, ["conv_id", "call_id"], "left")
+    problem = (
+        F.when(F.col("call_id").isNull(), "no_id")
+        .when(F.col("called").isNull(), "no_call")
+        .when(_rank() > F.col("first"), "repeated_result")
+    )
+    return rows.withColumn("problem", problem)
+
+
+def format_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
+    """One chat message for each of ``calls``, with its result, and one for each result that no call takes.
+
+    Takes ``calls`` (conv_id, call_id, name, arguments as JSON text, uses: ids
+    of calls whose results it needs), ``results`` (conv_id, call_id, turn,
+    content) and ``tools`` (name, parameters: array of name, type, required).
+    Returns conv_id, ``step`` and call_id, which order a conversation's calls;
+    ``message``, canonical JSON; and ``problem``, the first of ``no_id``,
+    ``unplaced``, ``unknown_tool``, ``malformed_arguments``,
+    ``missing_argument``, ``unknown_argument``, ``wrong_type`` and
+    ``no_result``, or null. Of repeated results the earliest counts; the others
+    follow as ``repeated_result``, and results without a call as ``no_call`` or
+    ``no_id``, all without a step and name. Repeated calls stay, and other
+    columns are ignored.
+    """
     message = F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), "name", "result"))
-    return rows.select("conv_id", "step", "call_id", "name", problem.alias("problem"), message.alias("message"))
+    paired = _checked_calls(calls, results, tools).select("conv_id", "step", "call_id", "name", "problem", message.alias("message"))
+    message = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result")))
+    left = _checked_results(calls, results).where("problem is not null")
+    return paired.unionByName(left.select("conv_id", "call_id", "problem", message.alias("message")), allowMissingColumns=True)
+
+
+def format_conversations(turns: DataFrame, tools: DataFrame) -> DataFrame:
+    """One chat message for each of ``turns``: plain texts, tool calls and their results.
+
+    Takes ``turns`` (conv_id, turn, role, content, call_id, name, arguments,
+    uses) and ``tools`` as :func:`format_tool_calls` does. Turns of the role
+    ``tool`` are results, others with a call_id, name or arguments are calls,
+    and the rest is plain. Returns conv_id, ``turn``, role, ``step``, call_id,
+    name, ``problem`` (null for plain turns) and ``message``, canonical JSON.
+    Arguments that are no JSON object stay in it as text.
+    """
+    is_result = F.col("role").eqNullSafe("tool")
+    is_call = ~is_result & F.coalesce("call_id", "name", "arguments").isNotNull()
+    calls, results = turns.where(is_call), turns.where(is_result)
+    columns = ["conv_id", "turn", "role", "step", "call_id", "name", "problem", "message"]
+
+    arguments = F.coalesce("parsed", F.col("arguments").cast("variant")).alias("arguments")
+    message = F.to_json(F.struct(arguments, "content", F.col("call_id").alias("id"), "name", "role"))
+    called = _checked_calls(calls, results, tools, "turn", "role", "content").withColumn("message", message).select(columns)
+    message = F.to_json(F.struct("content", F.col("call_id").alias("id"), "role"))
+    answered = _checked_results(calls, results).withColumns({"message": message, "step": F.lit(None).cast("int")}).select(columns)
+    plain = turns.where(~is_result & ~is_call).select("conv_id", "turn", "role", F.to_json(F.struct("content", "role")).alias("message"))
+    return called.unionByName(answered).unionByName(plain, allowMissingColumns=True)
