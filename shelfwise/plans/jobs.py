@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.money import parse_money_comma_decimal, parse_money_separator_aware
 from shelfwise.functions.timestamps import parse_day_first, parse_month_first
-from shelfwise.plans import audits, followups, forecast, reports, risk, staging
+from shelfwise.plans import audits, defects, followups, forecast, reports, risk, staging
 from shelfwise.plans.lineage import SupplyChain
 from shelfwise.session import configure, run_dir
 from shelfwise.sources.feeds import feed_schema, read_csv, read_feed, write_csv
@@ -299,28 +299,16 @@ def csv_feed_round_trip_job(spark: SparkSession, feeds_dir: str, feed: str = "ra
 # ----------------------------------------------------------------------------- dirty stand-in feeds
 
 
-def _valid_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    return SupplyChain(spark, feeds_dir).clean_sales.where(F.col("is_valid_record"))
-
-
 def dirty_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Valid clean sales rendered back as messy ``_raw`` text columns (dates, money, ids, statuses, tokens)."""
-    from shelfwise.plans import defects
-
-    rendered = defects.dirty_sales_columns(_valid_sales(spark, feeds_dir))
-    return rendered.select(*[f"{c}_raw" for c in defects.SALES_BUSINESS])
+    """The valid clean rows of all feeds rendered back as messy ``_raw`` text (dates, money, ids, statuses, names, tokens)."""
+    return defects.all_feeds(defects.valid_feeds(SupplyChain(spark, feeds_dir)))
 
 
 def stamp_audit_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """A raw-shaped sales feed rebuilt from valid clean sales with freshly stamped audit columns."""
-    from shelfwise.plans import defects
-
-    return defects.to_raw_sales_feed(defects.stamped_sales(_valid_sales(spark, feeds_dir)))
+    """All raw feeds rebuilt from their valid clean rows with freshly stamped audit columns."""
+    return defects.all_feeds(defects.stamped_feeds(SupplyChain(spark, feeds_dir)))
 
 
 def inject_anomalies_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The rebuilt sales feed with planted state conflicts and late duplicates."""
-    from shelfwise.plans import defects
-
-    stamped = defects.stamped_sales(_valid_sales(spark, feeds_dir))
-    return defects.to_raw_sales_feed(defects.sales_with_anomalies(stamped))
+    """The rebuilt feeds with planted conflicts, orphans, time travel, lost transfer legs, version overlaps and late duplicates."""
+    return defects.all_feeds(defects.feeds_with_anomalies(defects.stamped_feeds(SupplyChain(spark, feeds_dir))))
