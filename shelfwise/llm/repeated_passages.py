@@ -10,6 +10,9 @@ all words in it are removed. The search goes in three passes:
    Each shard compiles the passages of its stretches into an Aho-Corasick
    automaton over whole words and streams all its stretches through it, which
    finds every occurrence of every passage. All but the first are repeated.
+   A common phrase has other neighbours in each text, so the stretches around
+   a frequent anchor are dealt out as single windows instead, each by its own
+   words: equal windows meet, and different ones spread over many shards.
 3. The words that repeated passages cover are cut from their texts.
 
 Only text that probably recurs is moved in the second pass, so no document is
@@ -21,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import compress
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
@@ -37,6 +41,10 @@ ANCHOR_WORDS = 10
 MARKS = 1 << 27
 #: Stretches that one automaton is compiled from, on average.
 SHARD_STRETCHES = 10_000
+#: An anchor that occurs more often is frequent.
+FREQUENT = 1_000
+#: Columns of a stretch.
+NAMES = ["shard", "doc_id", "start", "stop", "text"]
 
 
 def _stretches(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,8 +65,8 @@ def _stretches(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray,
     return at[first], np.diff(np.append(first, len(at))), anchors[places[at[first]]]
 
 
-def _marks(documents: DataFrame, window_words: int) -> tuple[np.ndarray, int]:
-    """The bitmap of anchors that occur twice or more, and how many occurrences they have."""
+def _marks(documents: DataFrame, window_words: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """Bitmaps of the anchors that occur twice or more and of the frequent ones, and how many occurrences each kind has."""
 
     def anchors_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,22 +77,46 @@ def _marks(documents: DataFrame, window_words: int) -> tuple[np.ndarray, int]:
     anchors = documents.select("text").mapInArrow(anchors_of, "anchor bigint")
     recurring = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
     bit = F.shiftrightunsigned("anchor", 64 - MARKS.bit_length() + 1) + 1  # buckets start with bit 1
+    frequent = F.col("times") > FREQUENT
     pages = recurring.groupBy(F.bitmap_bucket_number(bit).alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"), F.sum("times").alias("times")
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"),
+        F.collect_set(F.when(frequent, F.bitmap_bit_position(bit))).alias("frequent"),
+        F.sum("times").alias("times"),
+        F.sum(F.when(frequent, F.col("times")).otherwise(0)).alias("frequent_times"),
     )
-    marks, times = np.zeros(MARKS // 8, dtype=np.uint8), 0
-    for page, bits, occurrences in pages.toLocalIterator():
+    marks, frequent_marks = np.zeros((2, MARKS // 8), dtype=np.uint8)
+    times = frequent_times = 0
+    for page, bits, places, occurrences, frequent_occurrences in pages.toLocalIterator():
         marks[(page - 1) * len(bits) : page * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+        for place in places:
+            frequent_marks[(page - 1) * len(bits) + (place >> 3)] |= 1 << (place & 7)
         times += occurrences
-    return marks, times
+        frequent_times += frequent_occurrences
+    return marks, frequent_marks, times, frequent_times
 
 
-def _repeated(documents: DataFrame, window_words: int) -> DataFrame:
-    """Spans of words (doc_id, start, stop) that repeated passages cover; they may overlap."""
-    spark = documents.sparkSession
-    marks, times = _marks(documents, window_words)
-    sent, shards = spark.sparkContext.broadcast(marks), max(1, times // SHARD_STRETCHES)
-    names = ["shard", "doc_id", "start", "stop", "text"]
+def _marked(marks: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return marks[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
+
+
+def _cover(spans: list[tuple], doc_id: int | str, start: int, stop: int) -> None:
+    """Add a span, as part of the last one if they touch."""
+    if spans and spans[-1][0] == doc_id and spans[-1][1] <= start <= spans[-1][2]:
+        spans[-1] = (doc_id, spans[-1][1], max(spans[-1][2], stop), None)
+    else:
+        spans.append((doc_id, start, stop, None))
+
+
+def _dealt(documents: DataFrame, window_words: int) -> tuple[DataFrame, int]:
+    """The stretches around recurring anchors (shard, doc_id, start, stop, text), and the first shard of single windows.
+
+    Stretches without a text are known to be repeated.
+    """
+    marks, frequent_marks, times, frequent_times = _marks(documents, window_words)
+    sent = documents.sparkSession.sparkContext.broadcast((marks, frequent_marks))
+    shards = max(1, (times - frequent_times) // SHARD_STRETCHES)
+    window_shards = 1 + frequent_times * max(1, window_words - ANCHOR_WORDS + 1) // SHARD_STRETCHES
+    types = _types(documents)
 
     def stretches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,40 +127,59 @@ def _repeated(documents: DataFrame, window_words: int) -> DataFrame:
             for words in split(batch["text"], SPACED):
                 start, count, anchor = _stretches(words, window_words)
                 bit = (anchor >> np.uint64(64 - MARKS.bit_length() + 1)).astype(np.int64)
-                known = np.flatnonzero(sent.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                start, anchor = start[known], anchor[known]
+                known = np.flatnonzero(_marked(sent.value[0], bit))
+                start, anchor, frequent = start[known], anchor[known], _marked(sent.value[1], bit[known])
                 stop = start + count[known] + window_words - 1
                 row = np.searchsorted(words.bounds, start, side="right") - 1
                 first, raw = words.bounds[row], words.data.tobytes()
                 places = zip(
                     (anchor % np.uint64(shards)).tolist(), row.tolist(), (start - first).tolist(), (stop - first).tolist(),
-                    words.starts[start].tolist(), words.ends[stop - 1].tolist(),
+                    words.starts[start].tolist(), words.ends[stop - 1].tolist(), frequent.tolist(),
                 )
-                for shard, row_, start_, stop_, begin, end in places:
+                for shard, row_, start_, stop_, begin, end, frequent_ in places:
                     doc_id = ids[words.first_row + row_]
                     if doc_id is None:
                         continue
-                    text, new = raw[begin:end], (doc_id, start_, stop_, shard)
-                    old = firsts.setdefault(text, new)
-                    if old[:2] != new[:2]:
-                        firsts[text] = min(old, new)
-                        done.append(max(old, new))
+                    if frequent_:
+                        parts = raw[begin:end].split()
+                        texts = [b" ".join(parts[i : i + window_words]) for i in range(len(parts) - window_words + 1)]
+                        found = [(t, (doc_id, start_ + i, start_ + i + window_words, shards + crc32(t) % window_shards)) for i, t in enumerate(texts)]
+                    else:
+                        found = [(raw[begin:end], (doc_id, start_, stop_, shard))]
+                    for text, new in found:
+                        old = firsts.setdefault(text, new)
+                        if old[:2] != new[:2]:
+                            firsts[text] = min(old, new)
+                            _cover(done, *max(old, new)[:3])
             rows = [(s, d, a, b, t) for t, (d, a, b, s) in firsts.items()]
-            rows += [((d if isinstance(d, int) else hash(d)) % shards, d, a, b, None) for d, a, b, _ in done]
+            rows += [((d if isinstance(d, int) else hash(d)) % (shards + window_shards), d, a, b, None) for d, a, b, _ in done]
             for at in range(0, len(rows), 20_000):
                 columns = zip(*rows[at : at + 20_000])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=NAMES)
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    schema = f"shard bigint, doc_id {kind}, start int, stop int, text binary"
+    return documents.select("doc_id", "text").mapInArrow(stretches_of, schema), shards
+
+
+def _repeated(documents: DataFrame, window_words: int) -> DataFrame:
+    """Spans of words (doc_id, start, stop) that repeated passages cover; they may overlap."""
+    stretches, first_of_windows = _dealt(documents, window_words)
+    types = _types(documents)
 
     def locate(table: pa.Table) -> pa.Table:
         """All occurrences but the first of each passage of the shard, as spans."""
         found, firsts = [], {}
-        rows = list(zip(*(table[c].to_pylist() for c in names[1:])))
+        rows = list(zip(*(table[c].to_pylist() for c in NAMES[1:])))
         for row in sorted(r for r in rows if r[3] is not None):
             first = firsts.setdefault(row[3], row)
             if first[:2] != row[:2]:
                 found.append(row)  # all of it has occurred before
         found += [r for r in rows if r[3] is None]
 
+        if table["shard"][0].as_py() >= first_of_windows:
+            firsts = {}  # equal windows have equal texts, so all are found
+
         numbers: dict[bytes, int] = {}
         coded = [tuple([numbers.setdefault(w, len(numbers)) for w in text.split()]) for text in firsts]
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
@@ -141,21 +192,19 @@ def _repeated(documents: DataFrame, window_words: int) -> DataFrame:
             for last, first in automaton.iter(text):
                 at = start + last + 1 - window_words
                 if first != (doc_id, at):
-                    if found and found[-1][0] == doc_id and found[-1][1] <= at <= found[-1][2]:
-                        found[-1] = (doc_id, found[-1][1], max(found[-1][2], at + window_words), None)
-                    else:
-                        found.append((doc_id, at, at + window_words, None))
+                    _cover(found, doc_id, at, at + window_words)
         columns = list(zip(*found))[:3] or [[], [], []]
-        return pa.table([pa.array(c, t) for c, t in zip(columns, types[1:4])], names=names[1:4])
+        return pa.table([pa.array(c, t) for c, t in zip(columns, types[1:4])], names=NAMES[1:4])
 
-    texts = documents.select("doc_id", "text")
-    id_type = texts.schema["doc_id"].dataType
-    types = [pa.int64(), _arrow_type(id_type.simpleString()), pa.int32(), pa.int32(), pa.binary()]
-    kind = id_type.simpleString()
-    stretches = texts.mapInArrow(stretches_of, f"shard bigint, doc_id {kind}, start int, stop int, text binary")
+    kind = documents.schema["doc_id"].dataType.simpleString()
     return stretches.groupBy("shard").applyInArrow(locate, f"doc_id {kind}, start int, stop int")
 
 
+def _types(documents: DataFrame) -> list[pa.DataType]:
+    """The types of ``NAMES``."""
+    return [pa.int64(), _arrow_type(documents.schema["doc_id"].dataType.simpleString()), pa.int32(), pa.int32(), pa.binary()]
+
+
 def _arrow_type(kind: str) -> pa.DataType:
     return {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
 
