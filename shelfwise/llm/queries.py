@@ -13,6 +13,7 @@ from shelfwise.llm.mixing import mix_sources
 from shelfwise.llm.near_duplicates import near_duplicate_groups
 from shelfwise.llm.personal_data import KINDS, find_personal_data
 from shelfwise.llm.repeated_passages import remove_repeated_passages
+from shelfwise.llm.sequence_packing import pack_documents
 from shelfwise.llm.sharding import plan_shards
 from shelfwise.llm.toxicity import toxicity_scores, train_toxicity_model
 from shelfwise.llm.web_archives import archive_pages, read_packages
@@ -96,6 +97,15 @@ def web_archive_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document: its tokens' place in the document, their digest, and their place in a sequence.
+
+    The tokenizer is read from the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(_table(spark, folder, "documents"), tokenizer)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much personal data of each kind it has, and where."""
 

@@ -27,24 +27,30 @@ class Alphabet:
 
     inside: np.ndarray
     codes: np.ndarray
+    #: If given, a word also ends where two bytes of different kinds meet; kind 0 never ends one.
+    kinds: np.ndarray | None = None
 
 
-def _alphabet(inside: set[int], lower: bool) -> Alphabet:
+def alphabet(inside: set[int], lower: bool, *kinds: bytes) -> Alphabet:
+    """Words of the bytes ``inside``; ``lower`` reads A-Z as a-z; each of ``kinds`` parts from the others."""
     mask = np.zeros(256, dtype=bool)
     mask[list(inside)] = True
     folded = np.arange(256)
     if lower:
         folded[ord("A") : ord("Z") + 1] += 32
-    return Alphabet(mask, _BYTE_CODES[folded])
+    kind = np.zeros(256, dtype=np.uint8)
+    for i, members in enumerate(kinds, 1):
+        kind[list(members)] = i
+    return Alphabet(mask, _BYTE_CODES[folded], kind if kinds else None)
 
 
 _SPACE = {0x20, *range(0x09, 0x0E)}
 #: Words between ASCII white space, as written.
-SPACED = _alphabet(set(range(256)) - _SPACE, lower=False)
+SPACED = alphabet(set(range(256)) - _SPACE, lower=False)
 #: Words between ASCII white space, with A-Z read as a-z.
-SPACED_LOWER = _alphabet(set(range(256)) - _SPACE, lower=True)
+SPACED_LOWER = alphabet(set(range(256)) - _SPACE, lower=True)
 #: Letters, digits and characters outside ASCII, with A-Z read as a-z; punctuation separates.
-PLAIN_LOWER = _alphabet({*b"0123456789", *range(65, 91), *range(97, 123), *range(128, 256)}, lower=True)
+PLAIN_LOWER = alphabet({*b"0123456789", *range(65, 91), *range(97, 123), *range(128, 256)}, lower=True)
 
 
 @dataclass
@@ -81,6 +87,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def spelled(words: Words, which: np.ndarray) -> pa.Array:
+    """The bytes of some words, given by their places in the arrays of ``words``."""
+    starts, sizes = words.starts[which], words.ends[which] - words.starts[which]
+    offsets = np.zeros(len(which) + 1, dtype=np.int32)
+    np.cumsum(sizes, out=offsets[1:])
+    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+    return pa.Array.from_buffers(pa.binary(), len(which), [None, pa.py_buffer(offsets), pa.py_buffer(words.data[places])])
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, _BASE, dtype=np.uint64)
@@ -112,6 +127,11 @@ def _split_run(first_row: int, offsets: np.ndarray, data: np.ndarray, alphabet:
     opens[filled] = inside[filled]
     filled = offsets[1:][np.diff(offsets) > 0] - 1
     closes[filled] = inside[filled]
+    if alphabet.kinds is not None:
+        kinds = alphabet.kinds[data]
+        turns = (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
+        opens[1:] |= turns
+        closes[:-1] |= turns
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     size = max(RUN_BYTES, 1 << len(data).bit_length())
     up, down = _powers(size)
