@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.collocations import find_collocations
 from shelfwise.llm.decontamination import find_benchmark_passages
 from shelfwise.llm.host_rules import judge_texts
 from shelfwise.llm.mixing import mix_sources
@@ -43,6 +44,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the phrases of two and three words that stand together most of all."""
+    return find_collocations(_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes of it."""
     mixed = mix_sources(_table(spark, folder, "documents"))

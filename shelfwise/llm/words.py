@@ -87,13 +87,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def spelled(words: Words, which: np.ndarray) -> pa.Array:
-    """The bytes of some words, given by their places in the arrays of ``words``."""
+def spelled(words: Words, which: np.ndarray, lower: bool = False) -> pa.Array:
+    """The bytes of some words, given by their places in the arrays of ``words``; ``lower`` turns A-Z into a-z."""
     starts, sizes = words.starts[which], words.ends[which] - words.starts[which]
     offsets = np.zeros(len(which) + 1, dtype=np.int32)
     np.cumsum(sizes, out=offsets[1:])
     places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
-    return pa.Array.from_buffers(pa.binary(), len(which), [None, pa.py_buffer(offsets), pa.py_buffer(words.data[places])])
+    data = words.data[places]
+    if lower:
+        data += 32 * ((data >= ord("A")) & (data <= ord("Z"))).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(which), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 @lru_cache(maxsize=2)
