@@ -99,6 +99,14 @@ def spelled(words: Words, which: np.ndarray, lower: bool = False) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(which), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def summed(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one row of each distinct id, and the sum of its counts."""
+    order = np.argsort(ids)
+    ids = ids[order]
+    firsts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])[: len(ids)])
+    return order[firsts], np.add.reduceat(counts[order], firsts) if len(ids) else counts
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, _BASE, dtype=np.uint64)
