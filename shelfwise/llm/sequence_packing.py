@@ -13,11 +13,14 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +38,7 @@ END_ID = 0
 #: Pieces of one length are numbered in so many parts.
 _PARTS = 1024
 #: Distinct chunks of text of which a Python worker keeps the tokens.
-_REMEMBERED = 1_500_000
+_REMEMBERED = 2_000_000
 
 #: Tokenizers that drop white space read the text between it, and the words and
 #: marks in it, one by one. Apostrophes and other bytes stay with their neighbours.
@@ -43,6 +46,9 @@ _CHUNKS = alphabet(
     set(range(256)) - {0x20, *range(0x09, 0x0E)}, False, b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", b'.,;:!?()"-'
 )
 
+#: Chunks that are one word for the tokenizer: letters that keep their form when it normalises them.
+_PLAIN = re.compile("[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+")
+
 Pattern = tuple[int, ...]
 
 
@@ -54,6 +60,12 @@ class _ChunkTokens:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        if not suffix:
+            raise ValueError("the tokenizer must mark the ends of words")
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -62,12 +74,24 @@ class _ChunkTokens:
         self._sizes = np.empty(0, dtype=np.int64)
         self._ids = np.empty(0, dtype=np.uint32)
 
+    def _encoded(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens of some chunks in a row, and how many each has."""
+        plain = np.fromiter((_PLAIN.fullmatch(c) is not None for c in chunks), dtype=bool, count=len(chunks))
+        text = " ".join(compress(chunks, plain))  # much faster than one by one
+        joined = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
+        ends = np.flatnonzero(self._ends_word[joined]) + 1
+        others = [x.ids for x in self._tokenizer.encode_batch_fast(list(compress(chunks, ~plain)), add_special_tokens=False)]
+        sizes = np.empty(len(chunks), dtype=np.int64)
+        sizes[plain] = np.diff(ends, prepend=0)
+        sizes[~plain] = [len(ids) for ids in others]
+        ids, from_plain = np.empty(int(sizes.sum()), dtype=np.uint32), np.repeat(plain, sizes)
+        ids[from_plain] = joined
+        ids[~from_plain] = [i for x in others for i in x]
+        return ids, sizes
+
     def learn(self, hashes: np.ndarray, chunks: pa.Array) -> None:
         """Tokenize chunks that are new to this worker."""
-        encoded = self._tokenizer.encode_batch_fast(chunks.cast(pa.string()).to_pylist(), add_special_tokens=False)
-        ids = [x.ids for x in encoded]
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
-        flat = np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=int(sizes.sum()))
+        flat, sizes = self._encoded(chunks.cast(pa.string()).to_pylist())
         firsts = len(self._ids) + np.cumsum(sizes) - sizes
         hashes = np.concatenate([self._hashes, hashes])
         order = np.argsort(hashes, kind="stable")
@@ -77,14 +101,17 @@ class _ChunkTokens:
         self._ids = np.concatenate([self._ids, flat])
 
     def unknown(self, hashes: np.ndarray) -> np.ndarray:
-        """Which of some distinct hashes are new. If too much is remembered already, all are."""
-        if len(self._hashes) > _REMEMBERED:
-            self._forget()
+        """Which of some distinct hashes are new."""
         if not len(self._hashes):
             return np.ones(len(hashes), dtype=bool)
         at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
         return self._hashes[at] != hashes
 
+    def make_room(self) -> None:
+        """Forget everything if that is much."""
+        if len(self._hashes) > _REMEMBERED:
+            self._forget()
+
     def tokens(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of known chunks in a row, and how many each chunk has."""
         at = np.searchsorted(self._hashes, hashes)
@@ -102,23 +129,20 @@ def _chunk_tokens(tokenizer_json: str) -> _ChunkTokens:
 def token_ids(texts: pa.Array, tokenizer_json: str) -> Iterator[np.ndarray]:
     """The token ids of each text; null counts as empty."""
     known = _chunk_tokens(tokenizer_json)
-    runs = list(split(texts, _CHUNKS))
-    seen = np.empty(0, dtype=np.uint64)
-    fresh = []
-    for run in runs:
-        hashes, first = np.unique(run.hashes, return_index=True)
-        fresh.append((hashes, first))
-    seen = np.unique(np.concatenate([h for h, _ in fresh])) if fresh else seen
-    new = seen[known.unknown(seen)]
-    for run, (hashes, first) in zip(runs, fresh):
-        at = np.minimum(np.searchsorted(new, hashes), max(len(new) - 1, 0))
-        wanted = new[at] == hashes if len(new) else np.zeros(len(hashes), dtype=bool)
-        if wanted.any():
-            known.learn(hashes[wanted], spelled(run, first[wanted]))
-            new = np.setdiff1d(new, hashes[wanted], assume_unique=True)
-    for run in runs:
-        ids, sizes = known.tokens(run.hashes)
-        ends = np.concatenate([[0], np.cumsum(sizes)])[run.bounds]
+    known.make_room()
+    runs, hashes, chunks = [], [np.empty(0, dtype=np.uint64)], [pa.array([], pa.binary())]
+    for run in split(texts, _CHUNKS):
+        runs.append((run.hashes, run.bounds))
+        distinct, first = np.unique(run.hashes, return_index=True)
+        new = known.unknown(distinct)
+        hashes.append(distinct[new])
+        chunks.append(spelled(run, first[new]))
+    new, first = np.unique(np.concatenate(hashes), return_index=True)
+    if len(new):
+        known.learn(new, pa.concat_arrays(chunks).take(pa.array(first)))
+    for words, bounds in runs:
+        ids, sizes = known.tokens(words)
+        ends = np.concatenate([[0], np.cumsum(sizes)])[bounds]
         yield from (ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist()))
 
 
