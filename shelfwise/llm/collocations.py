@@ -1,9 +1,10 @@
 """Phrases whose words stand together more often than their parts suggest, per language.
 
 1. Every prefix has a stripe: a counter of the words that follow it. Tasks
-   build the stripes of the texts they read, and the stripes of a prefix are
-   merged element by element, so a prefix that stands everywhere is no burden
-   to a single task. The stripe of the empty prefix counts single words.
+   build the stripes of the texts they read (those of prefixes with the same
+   first word travel together), and the stripes of a prefix are merged element
+   by element, so a prefix that stands everywhere is no burden to a single
+   task. The stripe of the empty prefix counts single words.
 2. A phrase can only be frequent if its prefix and its rest are. So stripes
    are taken for one more word at a time, over prefixes and next words that
    are frequent themselves. Tasks test that in a bit map of fixed size, which
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.stored import store
-from shelfwise.llm.words import Words, alphabet, mix, spelled, split
+from shelfwise.llm.words import Words, alphabet, in_slices, mix, spelled, split, summed
 from shelfwise.session import ship_code
 
 LONGEST = 3
@@ -42,8 +43,10 @@ _IS_MARK = np.isin(np.arange(256), list(_MARKS))
 _BITS = 1 << 27
 #: Each further word of a phrase is shifted by so many bits to find its bit.
 _SHIFT = 13
-#: Words of which a task holds the stripes before it hands them on.
-_AT_ONCE = 1 << 20
+#: Phrases that a task holds before it hands on their stripes.
+_AT_ONCE = 3 << 19
+#: Parts in which the phrases of a language are ranked before all are.
+_PARTS = 32
 
 
 def _language_seed(language: str | None) -> int:
@@ -62,20 +65,20 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stripes of the empty prefix. The empty word stands for all words of a language."""
     for batch in batches:
         languages = batch["lang"].fill_null(NO_LANGUAGE)
+        held = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), pa.array([], pa.binary()))]
+        totals = np.zeros(len(batch), dtype=np.int64)
         for words, ids, rows in _identified(batch):
             distinct, first, counts = np.unique(ids, return_index=True, return_counts=True)
-            totals = np.bincount(rows, minlength=len(batch))
-            filled = np.flatnonzero(totals)
-            texts = [_language_seed(languages[i].as_py()) for i in filled.tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([distinct, np.array(texts, dtype=np.uint64)]).view(np.int64)),
-                    languages.take(pa.array(np.concatenate([rows[first], filled]))),
-                    pa.concat_arrays([spelled(words, first, lower=True), pa.array([b""] * len(filled), pa.binary())]).cast(pa.string()),
-                    pa.array(np.concatenate([counts, totals[filled]])),
-                ],
-                names=["w1", "lang", "word", "count"],
-            )
+            held.append((distinct, counts, rows[first], spelled(words, first, lower=True)))
+            totals += np.bincount(rows, minlength=len(batch))
+        filled = np.flatnonzero(totals)
+        seeds = np.array([_language_seed(languages[i].as_py()) for i in filled.tolist()], dtype=np.uint64)
+        held.append((seeds, totals[filled], filled, pa.array([b""] * len(filled), pa.binary())))
+        ids, counts, rows = (np.concatenate(x) for x in list(zip(*held))[:3])
+        places, counts = summed(ids, counts)
+        words = pa.concat_arrays([x[3] for x in held]).take(pa.array(places)).cast(pa.string())
+        columns = [pa.array(ids[places].view(np.int64)), languages.take(pa.array(rows[places])), words, pa.array(counts)]
+        yield pa.RecordBatch.from_arrays(columns, names=["w1", "lang", "word", "count"])
 
 
 def _bit_of(phrase: list[Column]) -> Column:
@@ -117,19 +120,21 @@ def _phrases(words: Words, ids: np.ndarray, length: int, bits: np.ndarray) -> li
     return [ids[at + i] for i in range(length)]
 
 
-def _stripes(phrases: list[np.ndarray]) -> pa.RecordBatch:
-    """For each prefix the words that follow it, and how often."""
-    prefix = reduce(lambda total, words: mix(total ^ words), phrases[:-1], np.zeros(len(phrases[0]), dtype=np.uint64))
-    order = np.argsort(prefix ^ (mix(phrases[-1].copy()) >> np.uint64(40)))
+def _stripes(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """For each first word the phrases that begin with it, and how often each occurs."""
+    phrases = [np.concatenate(x) for x in zip(*held)]
+    held.clear()
+    rest = reduce(lambda total, words: mix(total ^ words), phrases[1:], np.zeros(len(phrases[0]), dtype=np.uint64))
+    order = np.argsort(mix(phrases[0].copy()) & ~np.uint64(0xFFFFFFFF) | rest >> np.uint64(32))
     phrases = [words[order] for words in phrases]
     changes = [np.concatenate([[True], words[1:] != words[:-1]]) for words in phrases]
     entries = np.flatnonzero(np.logical_or.reduce(changes))
     counts = np.diff(np.append(entries, len(order)))
-    firsts = np.flatnonzero(np.logical_or.reduce(changes[:-1])[entries])
+    firsts = np.flatnonzero(changes[0][entries])
     offsets = pa.array(np.append(firsts, len(entries)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (phrases[-1][entries].view(np.int64), counts)]
-    prefixes = [pa.array(words[entries[firsts]].view(np.int64)) for words in phrases[:-1]]
-    return pa.RecordBatch.from_arrays([*prefixes, *lists], names=[*(f"w{i + 1}" for i in range(len(prefixes))), "next", "counts"])
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (*(w[entries].view(np.int64) for w in phrases[1:]), counts)]
+    names = [f"w{i + 1}" for i in range(len(phrases))]
+    return pa.RecordBatch.from_arrays([pa.array(phrases[0][entries[firsts]].view(np.int64)), *lists], names=[*names, "counts"])
 
 
 def _phrase_counts(texts: DataFrame, shorter: DataFrame, length: int, least: int) -> DataFrame:
@@ -138,19 +143,21 @@ def _phrase_counts(texts: DataFrame, shorter: DataFrame, length: int, least: int
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
-        for batch in batches:
+        size = 0
+        for batch in in_slices(batches):
             for words, ids, _ in _identified(batch):
                 held.append(_phrases(words, ids, length, bits.value))
-                if sum(len(x[0]) for x in held) >= _AT_ONCE:
-                    yield _stripes([np.concatenate(x) for x in zip(*held)])
-                    held = []
-        if sum(len(x[0]) for x in held):
-            yield _stripes([np.concatenate(x) for x in zip(*held)])
-
-    prefix = [f"w{i + 1}" for i in range(length - 1)]
-    stripes = texts.mapInArrow(read, ", ".join(f"{w} bigint" for w in prefix) + ", next array<bigint>, counts array<bigint>")
-    entries = stripes.select(*prefix, F.inline(F.arrays_zip("next", "counts")))
-    merged = entries.groupBy(*prefix, F.col("next").alias(f"w{length}")).agg(F.sum("counts").alias("count"))
+                size += len(held[-1][0])
+                if size >= _AT_ONCE:
+                    yield _stripes(held)
+                    size = 0
+        if size:
+            yield _stripes(held)
+
+    names = [f"w{i + 1}" for i in range(length)]
+    stripes = texts.mapInArrow(read, "w1 bigint, " + ", ".join(f"{w} array<bigint>" for w in names[1:]) + ", counts array<bigint>")
+    entries = stripes.select("w1", F.inline(F.arrays_zip(*names[1:], "counts")))
+    merged = entries.groupBy(*names).agg(F.sum("counts").alias("count"))
     return store(merged.where(F.col("count") >= least), f"phrases_of_{length}")
 
 
@@ -228,7 +235,9 @@ def find_collocations(
         phrase = F.concat_ws(" ", *(f"word{i}" for i in range(length)))
         found.append(phrases.select("lang", phrase.alias("phrase"), "a", "cut.l", "cut.r", "cut.score"))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_language)
+    ranked = reduce(DataFrame.union, found)
+    for part in (F.pmod(F.xxhash64("phrase"), F.lit(_PARTS)), F.lit(0)):  # first within parts, so that few rows of a language meet
+        best = Window.partitionBy("lang", part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_language)
     totals = words.where("word = ''").select("lang", F.col("count").alias("n"))
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")

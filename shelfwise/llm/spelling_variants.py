@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.stored import store
-from shelfwise.llm.words import SPACED_LOWER, mix, spelled, split, summed
+from shelfwise.llm.words import SPACED_LOWER, in_slices, mix, spelled, split, summed
 from shelfwise.session import ship_code
 
 LEAST_LETTERS = 5
@@ -36,7 +36,7 @@ SHORTEST_GRAM, LONGEST_GRAM = 2, 4
 _COMMON_SHARE = 500
 _START, _END = "^", "$"
 #: Distinct words that a task holds before it hands on their counts.
-_AT_ONCE = 1 << 20
+_AT_ONCE = 1 << 19
 
 _LETTERS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 
@@ -60,7 +60,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([words.cast(pa.string()), pa.array(totals)], names=["word", "n"])
 
     held, size = [], 0
-    for batch in batches:
+    for batch in in_slices(batches):
         for words in split(letters_only(batch["text"]), SPACED_LOWER):
             long = np.flatnonzero(words.ends - words.starts >= LEAST_LETTERS)
             distinct, first, counts = np.unique(words.hashes[long], return_index=True, return_counts=True)

@@ -13,9 +13,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are hashed in runs of about this many bytes, so the work stays in the processor's cache.
 RUN_BYTES = 1 << 19
+#: Texts that are copied or changed as a whole are taken this many bytes at a time.
+SLICE_BYTES = 1 << 22
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_CODES = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -87,6 +90,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts of each take few megabytes, unless one text takes more."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        row = 0
+        while row < len(batch):
+            before = ends[row - 1] if row else 0
+            stop = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            yield batch.slice(row, stop - row)
+            row = stop
+
+
 def spelled(words: Words, which: np.ndarray, lower: bool = False) -> pa.Array:
     """The bytes of some words, given by their places in the arrays of ``words``; ``lower`` turns A-Z into a-z."""
     starts, sizes = words.starts[which], words.ends[which] - words.starts[which]
