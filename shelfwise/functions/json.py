@@ -38,10 +38,14 @@ def variant_array(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<variant>")
 
 
-def epoch_seconds_to_timestamp(text: Column) -> Column:
-    """Whole-number text as Unix seconds; NULL when not whole or outside years 1 to 9999."""
-    secs = text.try_cast("long")
-    return F.when(
-        text.rlike(r"^-?[0-9]+$") & secs.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS),
-        F.timestamp_seconds(secs),
-    )
+def epoch_timestamp(v: Column, path: str) -> Column:
+    """The Unix seconds at ``path``, a JSON number in any notation or a text of digits, as an instant.
+
+    NULL when that is not a whole number or outside years 1 to 9999.
+    """
+    node = F.try_variant_get(v, path, "variant")
+    kind = F.schema_of_variant(node)
+    number = F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(node, "$", "decimal(38,9)"))
+    text = F.when(kind == "STRING", F.try_variant_get(node, "$", "string"))
+    whole = F.when(number == F.floor(number), number).otherwise(F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("decimal(38,9)")))
+    return F.when(whole.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(whole.try_cast("long")))

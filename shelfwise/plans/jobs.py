@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.money import parse_money_comma_decimal, parse_money_separator_aware
 from shelfwise.functions.timestamps import parse_day_first, parse_month_first
-from shelfwise.plans import audits, defects, followups, forecast, reports, risk, staging
+from shelfwise.plans import audits, defects, followups, forecast, purchasing, reports, risk, staging
 from shelfwise.plans.lineage import SupplyChain
 from shelfwise.session import configure, run_dir
 from shelfwise.sources.feeds import feed_schema, read_csv, read_feed, write_csv
@@ -201,6 +201,12 @@ def open_purchase_orders_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return followups.open_purchase_orders(chain.clean_purchase_orders, chain.clean_receipts)
 
 
+def policy_reorder_plan_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    chain = SupplyChain(spark, feeds_dir)
+    orders = followups.open_purchase_orders(chain.clean_purchase_orders, chain.clean_receipts)
+    return purchasing.policy_reorder_plan(chain.clean_policy, chain.clean_snapshots, orders)
+
+
 def unmatched_transfers_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return followups.unmatched_transfers(SupplyChain(spark, feeds_dir).clean_movements)
 
@@ -248,7 +254,7 @@ QUARANTINE_FEEDS = (
 
 
 def audit_fanout_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    chain = SupplyChain(spark, feeds_dir)
+    chain = SupplyChain(spark, feeds_dir, share_clean=True)
     return audits.audit_fanout({f: (getattr(chain, c), getattr(chain, f)) for f, c in FANOUT_FACTS})
 
 
@@ -262,7 +268,7 @@ def audit_scd_overlaps_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def audit_quarantine_reasons_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    chain = SupplyChain(spark, feeds_dir)
+    chain = SupplyChain(spark, feeds_dir, share_clean=True)
     return audits.audit_quarantine_reasons({f: getattr(chain, f) for f in QUARANTINE_FEEDS})
 
 
@@ -301,14 +307,14 @@ def csv_feed_round_trip_job(spark: SparkSession, feeds_dir: str, feed: str = "ra
 
 def dirty_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The valid clean rows of all feeds rendered back as messy ``_raw`` text (dates, money, ids, statuses, names, tokens)."""
-    return defects.all_feeds(defects.valid_feeds(SupplyChain(spark, feeds_dir)))
+    return defects.all_feeds(defects.valid_feeds(SupplyChain(spark, feeds_dir, share_clean=True)))
 
 
 def stamp_audit_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """All raw feeds rebuilt from their valid clean rows with freshly stamped audit columns."""
-    return defects.all_feeds(defects.stamped_feeds(SupplyChain(spark, feeds_dir)))
+    return defects.all_feeds(defects.stamped_feeds(SupplyChain(spark, feeds_dir, share_clean=True)))
 
 
 def inject_anomalies_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The rebuilt feeds with planted conflicts, orphans, time travel, lost transfer legs, version overlaps and late duplicates."""
-    return defects.all_feeds(defects.feeds_with_anomalies(defects.stamped_feeds(SupplyChain(spark, feeds_dir))))
+    return defects.all_feeds(defects.feeds_with_anomalies(defects.stamped_feeds(SupplyChain(spark, feeds_dir, share_clean=True))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfwise.plans import forecast as fc
 from shelfwise.plans import marts, reconcile, risk, staging
@@ -20,7 +20,12 @@ from shelfwise.sources.feeds import read_feed
 
 
 class SupplyChain:
-    """Lazy tables of the whole pipeline over the raw feeds in ``feeds_dir``."""
+    """Lazy tables of the whole pipeline over the raw feeds in ``feeds_dir``.
+
+    ``materialize`` stores intermediates that several tables need. With
+    ``share_clean`` that holds for the clean tables too, for jobs that read
+    them and what is made of them. ``rows`` picks rows of every feed.
+    """
 
     def __init__(
         self,
@@ -31,6 +36,8 @@ class SupplyChain:
         dedupe_shipments: bool = False,
         forecast_model: str = "linear_weekly",
         materialize: bool = True,
+        share_clean: bool = False,
+        rows: Column | None = None,
     ):
         self.spark = configure(spark)
         self.feeds_dir = feeds_dir
@@ -39,62 +46,69 @@ class SupplyChain:
         self.dedupe_shipments = dedupe_shipments
         self.forecast_model = forecast_model
         self.materialize = materialize
+        self.share_clean = share_clean
+        self.rows = rows
 
     def _shared(self, df: DataFrame) -> DataFrame:
         """Cut the lineage of an intermediate that several consumers read (see :func:`cut_lineage`)."""
         return cut_lineage(df) if self.materialize else df
 
+    def _clean(self, df: DataFrame) -> DataFrame:
+        return self._shared(df) if self.share_clean else df
+
     def raw(self, feed: str) -> DataFrame:
-        return read_feed(self.spark, self.feeds_dir, feed, self.fmt)
+        df = read_feed(self.spark, self.feeds_dir, feed, self.fmt)
+        return df if self.rows is None else df.where(self.rows)
 
     # -- staging
     @cached_property
     def clean_sales(self) -> DataFrame:
-        return staging.clean_sales(self.raw("raw_sales_orders"))
+        return self._clean(staging.clean_sales(self.raw("raw_sales_orders")))
 
     @cached_property
     def clean_fulfillments(self) -> DataFrame:
-        return staging.clean_fulfillments(self.raw("raw_fulfillment_events"))
+        return self._clean(staging.clean_fulfillments(self.raw("raw_fulfillment_events")))
 
     @cached_property
     def clean_movements(self) -> DataFrame:
-        return staging.clean_movements(self.raw("raw_inventory_movements"))
+        return self._clean(staging.clean_movements(self.raw("raw_inventory_movements")))
 
     @cached_property
     def clean_snapshots(self) -> DataFrame:
-        return staging.clean_snapshots(self.raw("raw_inventory_snapshots"))
+        return self._clean(staging.clean_snapshots(self.raw("raw_inventory_snapshots")))
 
     @cached_property
     def clean_purchase_orders(self) -> DataFrame:
-        return staging.clean_purchase_orders(self.raw("raw_purchase_orders"))
+        return self._clean(staging.clean_purchase_orders(self.raw("raw_purchase_orders")))
 
     @cached_property
     def clean_receipts(self) -> DataFrame:
-        return staging.clean_receipts(self.raw("raw_goods_receipts"), self.clean_purchase_orders)
+        return self._clean(staging.clean_receipts(self.raw("raw_goods_receipts"), self.clean_purchase_orders))
 
     @cached_property
     def clean_shipments(self) -> DataFrame:
-        return staging.clean_shipments(self.raw("raw_inbound_shipments"), dedupe=self.dedupe_shipments)
+        return self._clean(staging.clean_shipments(self.raw("raw_inbound_shipments"), dedupe=self.dedupe_shipments))
 
     @cached_property
     def clean_telemetry(self) -> DataFrame:
-        return staging.clean_telemetry(self.raw("raw_carrier_telemetry"))
+        return self._clean(staging.clean_telemetry(self.raw("raw_carrier_telemetry")))
 
     @cached_property
     def clean_suppliers(self) -> DataFrame:
-        return staging.clean_suppliers(self.raw("raw_supplier_master"))
+        return self._clean(staging.clean_suppliers(self.raw("raw_supplier_master")))
 
     @cached_property
     def clean_warehouses(self) -> DataFrame:
-        return staging.clean_warehouses(self.raw("raw_warehouse_master"))
+        # stored whole, so that a malformed value fails the job whichever rows are used
+        return self._shared(staging.clean_warehouses(self.raw("raw_warehouse_master")))
 
     @cached_property
     def clean_product(self) -> DataFrame:
-        return staging.clean_product(self.raw("raw_product_master"), close_open=self.close_open)
+        return self._clean(staging.clean_product(self.raw("raw_product_master"), close_open=self.close_open))
 
     @cached_property
     def clean_policy(self) -> DataFrame:
-        return staging.clean_policy(self.raw("raw_sku_supplier_policy"))
+        return self._clean(staging.clean_policy(self.raw("raw_sku_supplier_policy")))
 
     def clean_tables(self) -> dict[str, DataFrame]:
         """The flagged clean tables (those with ``is_valid_record``)."""

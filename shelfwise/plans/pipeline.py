@@ -1,80 +1,141 @@
 """Full refresh from raw feeds to risk tables, in dependency order.
 
-Every run reads each raw feed once (all-string schema) and writes every
-output into a new folder ``<out>/runs/<run id>/<table>``. Each stored table is
-read back before the next step uses it, which cuts the lineage and keeps the
-shared tables (dimensions, facts, reconciliation, forecast) from being
-recomputed by their several readers. Only after all tables are written does
-the run create its marker ``<out>/_committed/<run id>``; readers take the
-newest committed run. A stopped run leaves no marker, so rerunning simply
-starts a new run; nothing is ever deleted or overwritten.
+Every run reads each raw feed once (all-string schema), writes every output
+and publishes them together under their names. Each stored table is read back
+before the next step uses it, which cuts the lineage and keeps the shared
+tables (dimensions, facts, reconciliation, forecast) from being recomputed by
+their several readers. Until a run has stored all its tables, readers see
+those of the run before; a stopped run changes nothing and can be rerun.
 """
 
 from __future__ import annotations
 
-import datetime
 import os
-import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.plans.lineage import SupplyChain
-from shelfwise.session import configure, run_dir
-from shelfwise.sources.tables import list_markers, publish_table, read_table, write_marker
+from shelfwise.session import configure, work_dir
+from shelfwise.sources.feeds import read_feed
+from shelfwise.sources.tables import PublishedTables, Refresh
 
 CLEAN_TABLES = (
     "clean_sales", "clean_fulfillments", "clean_movements", "clean_snapshots", "clean_purchase_orders",
     "clean_receipts", "clean_shipments", "clean_telemetry", "clean_suppliers", "clean_warehouses",
     "clean_product", "clean_policy",
 )
-MART_TABLES = (
-    "dim_supplier", "dim_warehouse", "dim_product", "fact_sales", "fact_purchase_orders", "fact_movements",
-    "fact_receipts", "fact_shipments", "fact_snapshots", "fact_telemetry",
+#: Tables for reports and models, and the step that makes each, in order of dependency.
+MARTS = {
+    "dim_supplier": "dim_supplier",
+    "dim_warehouse": "dim_warehouse",
+    "dim_product": "dim_product",
+    "fact_sales": "fact_sales",
+    "fact_purchase_orders": "fact_purchase_orders",
+    "fact_movements": "fact_movements",
+    "fact_receipts": "fact_receipts",
+    "fact_shipments": "fact_shipments",
+    "fact_snapshots": "fact_snapshots",
+    "fact_telemetry": "fact_telemetry",
+    "recon_inventory": "recon_inventory",
+    "recon_lead_times": "recon_lead_times",
+    "demand_forecast_linear_weekly": "forecast",
+    "replenishment_risk": "replenishment_risk",
+    "daily_depletion": "daily_depletion",
+}
+#: The feeds that the marts are made of.
+MART_FEEDS = (
+    "raw_sales_orders", "raw_inventory_movements", "raw_inventory_snapshots", "raw_purchase_orders",
+    "raw_inbound_shipments", "raw_carrier_telemetry", "raw_goods_receipts", "raw_product_master",
+    "raw_supplier_master", "raw_warehouse_master",
 )
-MODEL_TABLES = ("recon_inventory", "recon_lead_times")
-COMMITTED = "_committed"
+LOAD = "ingestion_timestamp"
 
 
-def _store(chain: SupplyChain, root: str, name: str, attr: str | None = None) -> DataFrame:
-    stored = publish_table(getattr(chain, attr or name), root, name)
-    chain.__dict__[attr or name] = stored
-    return stored
+def _write(refresh: Refresh, chain: SupplyChain, tables: dict[str, str]) -> None:
+    """Store tables in order; later ones are made from what is stored."""
+    for name, step in tables.items():
+        chain.__dict__[step] = refresh.write(getattr(chain, step), name)
 
 
 def build_marts(spark: SparkSession, feeds_dir: str, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Rebuild every table from the raw feeds into a new run folder and return the stored risk table."""
+    """Rebuild every table from the raw feeds, publish them below ``out_dir`` and return the risk table."""
     configure(spark)
-    run_id = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    root = os.path.join(out_dir, "runs", run_id)
-    chain = SupplyChain(spark, feeds_dir, fmt=fmt)
-    for name in CLEAN_TABLES:
-        _store(chain, root, name)
-    for name in MART_TABLES:
-        _store(chain, root, name)
-    for name in MODEL_TABLES:
-        _store(chain, root, name)
-    _store(chain, root, "demand_forecast_linear_weekly", "forecast")
-    risk = _store(chain, root, "replenishment_risk")
-    _store(chain, root, "scenario_inbound")
-    _store(chain, root, "daily_depletion")
-    write_marker(spark, os.path.join(out_dir, COMMITTED, run_id), root)
-    return risk
-
-
-def latest_run(spark: SparkSession, out_dir: str) -> str | None:
-    """Folder of the newest committed run, or None."""
-    runs = list_markers(spark, os.path.join(out_dir, COMMITTED))
-    return os.path.join(out_dir, "runs", runs[-1]) if runs else None
-
-
-def read_published(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """A table of the newest committed run."""
-    root = latest_run(spark, out_dir)
-    if root is None:
-        raise FileNotFoundError(f"no committed run below {out_dir}")
-    return read_table(spark, root, table)
+    tables = PublishedTables(spark, out_dir)
+    refresh = tables.refresh()
+    chain = SupplyChain(spark, feeds_dir, fmt=fmt, materialize=False)
+    _write(refresh, chain, {name: name for name in CLEAN_TABLES} | MARTS)
+    refresh.publish()
+    return tables.read("replenishment_risk")
+
+
+def publish_clean_views(clean: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Publish clean tables below ``out_dir``, open them as views of this session, and count their rows.
+
+    Returns view_name and total_rows. Publishing again replaces the views.
+    """
+    spark = next(iter(clean.values())).sparkSession
+    tables = PublishedTables(spark, out_dir)
+    refresh = tables.refresh()
+    for name, df in clean.items():
+        refresh.write(df, name)
+    refresh.publish()
+    tables.open_views()
+    counts = [spark.table(name).agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("total_rows")) for name in clean]
+    return reduce(DataFrame.union, counts)
+
+
+def newest_load(spark: SparkSession, feeds_dir: str) -> str | None:
+    """The greatest load time over all feeds of the marts, as text."""
+    loads = [read_feed(spark, feeds_dir, feed).agg(F.max(LOAD).alias(LOAD)) for feed in MART_FEEDS]
+    return reduce(DataFrame.union, loads).agg(F.max(LOAD)).first()[0]
+
+
+def _publish_marts(tables: PublishedTables, feeds_dir: str, rows: Column | None) -> dict[str, DataFrame]:
+    """Build the marts from some rows of the feeds, publish them and return them as stored."""
+    refresh = tables.refresh()
+    chain = SupplyChain(tables.spark, feeds_dir, materialize=False, rows=rows)
+    for clean in ("clean_sales", "clean_movements", "clean_purchase_orders", "clean_warehouses"):
+        chain.__dict__[clean] = refresh.write(getattr(chain, clean), clean)
+    _write(refresh, chain, MARTS)
+    refresh.publish()
+    return {name: tables.read(name) for name in MARTS}
+
+
+def changed_rows(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """How many rows two states of a table have, and how many only one of them has, repeats counted each time."""
+    side = "__side"
+    both = before.withColumn(side, F.lit(-1)).union(after.select(*before.columns).withColumn(side, F.lit(1)))
+    sums = both.groupBy(*before.columns).agg(F.sum(side).alias("more"), F.count_if(F.col(side) < 0).alias("old"), F.count_if(F.col(side) > 0).alias("new"))
+    return sums.agg(
+        F.lit(name).alias("table_name"),
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(alias) for c, alias in (("old", "rows_before"), ("new", "rows_after"))),
+        F.coalesce(F.sum(F.greatest("more", F.lit(0))), F.lit(0)).alias("rows_added"),
+        F.coalesce(F.sum(F.greatest(-F.col("more"), F.lit(0))), F.lit(0)).alias("rows_removed"),
+    )
+
+
+def refresh_marts(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFrame:
+    """Publish the marts as of the loads before the newest one, then with it, and report what it changed.
+
+    A load can change old rows, as a late item version moves earlier facts to
+    another version, so each mart is compared as a whole. Returns table_name,
+    rows_before, rows_after, rows_added and rows_removed.
+    """
+    configure(spark)
+    tables = PublishedTables(spark, out_dir)
+    newest = newest_load(spark, feeds_dir)
+    before = _publish_marts(tables, feeds_dir, ~F.col(LOAD).eqNullSafe(F.lit(newest)))
+    after = _publish_marts(tables, feeds_dir, None)
+    return reduce(DataFrame.union, [changed_rows(before[name], after[name], name) for name in MARTS])
 
 
 def build_marts_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Full refresh into a fresh folder below the work folder; returns the risk table."""
-    return build_marts(spark, feeds_dir, run_dir(spark, "build_marts"))
+    """Full refresh of the tables published below the work folder; returns the risk table."""
+    return build_marts(spark, feeds_dir, os.path.join(work_dir(spark), "shelfwise", "marts"))
+
+
+def refresh_marts_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Bring the tables published below the work folder up to date with the newest load, and report its changes."""
+    return refresh_marts(spark, feeds_dir, os.path.join(work_dir(spark), "shelfwise", "current_marts"))

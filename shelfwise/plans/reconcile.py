@@ -43,20 +43,19 @@ def latest_snapshot(snapshots: DataFrame, ts: str = "snapshot_date") -> DataFram
 
 
 def stock_flows(receipts: DataFrame, sales: DataFrame, movements: DataFrame) -> dict[str, DataFrame]:
-    """Per warehouse and item version: received, sold, moved in (by destination), moved out (by origin)."""
+    """Per warehouse and item version: received, sold, and moved (in by destination, out by origin)."""
     received = receipts.groupBy(*PAIR).agg(F.sum("received_qty").alias("total_received_qty"))
     sold = sales.groupBy(*PAIR).agg(F.sum("fulfilled_qty").alias("total_sold_qty"))
-    moved_in = (
-        movements.where(F.col("to_warehouse_id").isNotNull())
-        .groupBy(F.col("to_warehouse_id").alias("warehouse_id"), "product_sk")
-        .agg(F.sum("quantity").alias("total_transferred_in_qty"))
+    nothing = F.lit(None).cast("long")
+    posts = F.array(
+        F.struct(F.col("to_warehouse_id").alias("warehouse_id"), F.col("quantity").alias("moved_in"), nothing.alias("moved_out")),
+        F.struct(F.col("from_warehouse_id").alias("warehouse_id"), nothing.alias("moved_in"), F.col("quantity").alias("moved_out")),
     )
-    moved_out = (
-        movements.where(F.col("from_warehouse_id").isNotNull())
-        .groupBy(F.col("from_warehouse_id").alias("warehouse_id"), "product_sk")
-        .agg(F.sum("quantity").alias("total_transferred_out_qty"))
+    posted = movements.select("product_sk", F.inline(posts)).where(F.col("warehouse_id").isNotNull())
+    moved = posted.groupBy(*PAIR).agg(
+        F.sum("moved_in").alias("total_transferred_in_qty"), F.sum("moved_out").alias("total_transferred_out_qty")
     )
-    return {"received": received, "sold": sold, "moved_in": moved_in, "moved_out": moved_out}
+    return {"received": received, "sold": sold, "moved": moved}
 
 
 def recon_inventory(
@@ -74,8 +73,7 @@ def recon_inventory(
     rows = (
         snap.join(flows["received"], list(PAIR), "full")
         .join(flows["sold"], list(PAIR), "full")
-        .join(flows["moved_in"], list(PAIR), "left")
-        .join(flows["moved_out"], list(PAIR), "left")
+        .join(flows["moved"], list(PAIR), "left")
     )
     calc = (
         z("total_received_qty") + z("total_transferred_in_qty")

@@ -27,7 +27,7 @@ from shelfwise.functions.casts import (
     strict_whole_number,
     whole_number,
 )
-from shelfwise.functions.json import epoch_seconds_to_timestamp, parse_variant, scalar_text, variant_array
+from shelfwise.functions.json import epoch_timestamp, parse_variant, scalar_text, variant_array
 from shelfwise.functions.money import parse_money
 from shelfwise.functions.text import batch_prefix, blank_text, id_text, missing, norm, ref_text
 from shelfwise.functions.timestamps import parse_day_first, parse_month_first, parse_zoneless
@@ -429,7 +429,7 @@ def flatten_telemetry(raw: DataFrame) -> DataFrame:
         scalar_text(ev, "$.event").alias("event_name"),
         scalar_text(ev, "$.location").alias("location"),
         scalar_text(ev, "$.exception_code").alias("exception_code"),
-        epoch_seconds_to_timestamp(scalar_text(ev, "$.epoch_time")).alias("event_timestamp"),
+        epoch_timestamp(ev, "$.epoch_time").alias("event_timestamp"),
         "source_system",
         "record_updated_at",
         "ingestion_timestamp",
@@ -572,7 +572,7 @@ def clean_fx_rates(raw: DataFrame, scale: int = 2) -> DataFrame:
         "rate_date": parse_day_first,
         "base_currency": norm,
         "target_currency": norm,
-        "exchange_rate": lambda c: float_number(c, scale),
+        "exchange_rate": float_number,
     }
     typed = _typed(raw, types, _audit(ts=parse_zoneless))
     rules = [
@@ -587,4 +587,5 @@ def clean_fx_rates(raw: DataFrame, scale: int = 2) -> DataFrame:
     hard = hard | F.col("base_currency").isNull() | F.col("target_currency").isNull()
     hard = hard | F.col("source_system").isNull()
     hard = hard | F.col("record_updated_at").isNull() | F.col("ingestion_timestamp").isNull()
-    return quarantine(typed, rules, valid=~hard)
+    judged = quarantine(typed, rules, valid=~hard)  # before rounding, which makes small rates 0
+    return judged.withColumn("exchange_rate", F.round("exchange_rate", scale))

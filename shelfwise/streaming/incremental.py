@@ -1,15 +1,9 @@
-"""Apply later loads of raw sales to an existing sales fact as a merge.
-
-The first load (earliest ``ingestion_timestamp``) builds the fact. Each later
-load touches some order lines; those lines are recomputed from every raw row
-seen so far and replace their fact rows. Untouched lines are never rewritten
-by the merge logic: the result is the old fact minus touched lines (an
-anti-join on the key) plus the recomputed lines (a semi-join of the raw rows
-seen so far). Re-applying a load recomputes the same lines from the same
-rows, so it changes nothing.
-
-Each merged fact is written to its own folder below the run folder and read
-back, which cuts the lineage so a long chain of loads never grows the plan.
+"""Keep the sales fact current load by load.
+
+The newest typed row of each order line is stored by key. A load is merged
+into these rows, without reading any earlier raw row, and only the fact rows
+of the buckets that it touches are made again. Applying a load twice changes
+nothing, nor does the order of loads.
 """
 
 from __future__ import annotations
@@ -20,74 +14,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.timestamps import parse_day_first
-from shelfwise.operators.dedupe import keep_latest
 from shelfwise.plans import marts, staging
 from shelfwise.session import configure
-from shelfwise.sources.tables import publish_table
-
-LOAD_COL = "__load"
-
+from shelfwise.streaming.keyed_table import KeyedTable
 
-def _line_keys(raw: DataFrame) -> DataFrame:
-    """Typed order-line keys of raw rows, as the cleaning job derives them (renamed to avoid self-join clashes)."""
-    typed = staging.type_sales(raw)
-    return typed.select(*[F.col(k).alias(f"__touched_{k}") for k in staging.SALES_KEY]).distinct()
 
+class SalesFact:
+    """The sales fact below ``root``, with the order lines that it is made of."""
 
-def _fact_for(raw_seen: DataFrame, dim_product: DataFrame) -> DataFrame:
-    return marts.fact_sales(staging.clean_sales(raw_seen), dim_product)
+    def __init__(self, spark: SparkSession, root: str, dim_product: DataFrame):
+        self.spark, self.dim_product = configure(spark), dim_product
+        self._lines = KeyedTable(os.path.join(root, "order_lines"), staging.SALES_KEY)
+        self._fact = KeyedTable(os.path.join(root, "fact_sales"), staging.SALES_KEY)
 
+    def apply(self, raw: DataFrame) -> None:
+        """Merge one load of raw sales rows."""
+        touched = self._lines.merge(staging.type_sales(raw))
+        if touched:
+            self._fact.replace(marts.fact_sales(self._lines.read(self.spark, touched), self.dim_product), touched)
 
-def _null_safe_key(left: DataFrame, right: DataFrame):
-    cond = None
-    for k in staging.SALES_KEY:
-        c = left[k].eqNullSafe(right[f"__touched_{k}"])
-        cond = c if cond is None else cond & c
-    return cond
+    def read(self) -> DataFrame:
+        """The fact as of the loads applied so far."""
+        rows = self._fact.read(self.spark)
+        if rows is None:
+            return marts.fact_sales(self.spark.createDataFrame([], self._line_schema()), self.dim_product)
+        return rows
 
+    def _line_schema(self):
+        from shelfwise.sources.feeds import feed_schema
 
-def merge_load(
-    fact: DataFrame, raw_seen: DataFrame, load_rows: DataFrame, dim_product: DataFrame
-) -> DataFrame:
-    """Replace the fact rows of every order line touched by ``load_rows`` with lines rebuilt from ``raw_seen``."""
-    touched = _line_keys(load_rows)
-    kept = fact.join(touched, _null_safe_key(fact, touched), "left_anti")
-    typed_seen = staging.type_sales(raw_seen)
-    relevant = typed_seen.join(touched, _null_safe_key(typed_seen, touched), "left_semi")
-    rebuilt = marts.fact_sales(keep_latest(relevant, list(staging.SALES_KEY)), dim_product)
-    return kept.unionByName(rebuilt)
+        return staging.type_sales(self.spark.createDataFrame([], feed_schema("raw_sales_orders"))).schema
 
 
-def incremental_fact_sales(
-    spark: SparkSession, raw: DataFrame, dim_product: DataFrame, work_dir: str
-) -> DataFrame:
-    """Build the sales fact from the first load, then merge each later load in ingestion order.
+def incremental_fact_sales(spark: SparkSession, raw: DataFrame, dim_product: DataFrame, work_dir: str) -> DataFrame:
+    """Build the sales fact from the first load in ``raw``, then apply each later one.
 
-    The distinct load instants are collected to order the merges; their number
-    is the number of loads, not of rows.
+    Only the times of the loads are gathered to go through them in order.
     """
-    configure(spark)
-    loaded = raw.withColumn(LOAD_COL, parse_day_first(F.col("ingestion_timestamp")))
-    loads = [r[0] for r in loaded.select(LOAD_COL).distinct().orderBy(F.asc_nulls_first(LOAD_COL)).collect()]
-    if not loads:
-        return _fact_for(raw.limit(0), dim_product)
-
-    def rows_of(load) -> DataFrame:
-        return loaded.where(F.col(LOAD_COL).isNull() if load is None else F.col(LOAD_COL) == F.lit(load))
-
-    def seen_until(i: int) -> DataFrame:
-        cond = None
-        for load in loads[: i + 1]:
-            c = F.col(LOAD_COL).isNull() if load is None else F.col(LOAD_COL) == F.lit(load)
-            cond = c if cond is None else cond | c
-        return loaded.where(cond)
-
-    raw_cols = raw.columns
-    fact = publish_table(_fact_for(rows_of(loads[0]).select(*raw_cols), dim_product), work_dir, "fact_sales_0")
-    for i in range(1, len(loads)):
-        merged = merge_load(fact, seen_until(i).select(*raw_cols), rows_of(loads[i]).select(*raw_cols), dim_product)
-        fact = publish_table(merged, work_dir, f"fact_sales_{i}")
-    return fact
+    fact = SalesFact(spark, work_dir, dim_product)
+    load = parse_day_first(F.col("ingestion_timestamp"))
+    for (at,) in raw.select(load.alias("load")).distinct().orderBy(F.asc_nulls_first("load")).collect():
+        fact.apply(raw.where(load.eqNullSafe(F.lit(at).cast("timestamp"))))
+    return fact.read()
 
 
 def incremental_fact_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -96,6 +64,4 @@ def incremental_fact_sales_job(spark: SparkSession, feeds_dir: str) -> DataFrame
     from shelfwise.session import run_dir
 
     chain = SupplyChain(spark, feeds_dir)
-    work = run_dir(spark, "incremental_fact_sales_merge")
-    dim = publish_table(chain.dim_product, work, "dim_product")
-    return incremental_fact_sales(spark, chain.raw("raw_sales_orders"), dim, os.path.join(work, "facts"))
+    return incremental_fact_sales(spark, chain.raw("raw_sales_orders"), chain.dim_product, run_dir(spark, "incremental_fact_sales"))
