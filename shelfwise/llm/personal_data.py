@@ -4,53 +4,58 @@ Emails, IP addresses, card and phone numbers are found by their form. What
 stands just before them gives lexical patterns. Over all documents, patterns
 and the values that follow them form a graph: a pattern is trusted if most of
 the distinct values after it are known, values after trusted patterns become
-known, and so on for some rounds. So an unseen kind of identifier is found
-where texts use it like the kinds seen.
+known, and so on until no new pattern is trusted. So an unseen kind of
+identifier is found where texts use it like the kinds seen.
+
+A text is cut at its matches, each match becomes a row with the length of the
+text since the one before, and its place is the sum of these. So the work
+grows in proportion to the text, however long it is and however much it holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.stored import store
 
+# Repetitions that never give anything back (++) need no stack, so a match may have any length.
 #: Start of a run of email name characters, or where the last match ended: no other place can begin a match.
-EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-IP = r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"
+EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 #: Only whole runs of 13 to 19 digits can be card numbers.
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){12,18}(?![0-9])(?![\x20-][0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Words with digits in them, which may name a person or an account.
-IDENTIFIER = r"(?<![\w@.+-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9][A-Za-z0-9_-]{4,62}[A-Za-z0-9](?![\w@-])"
-#: The two words before a value, or a name with a colon or equals sign.
-CUE = r"(?:[^\s=:]+\s?[=:]\s?[\"']?|\S+\s+\S+\s+)$"
-CUE_CHARS = 64
+IDENTIFIER = r"(?<![\w@.+-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9]++(?:[_-]++[A-Za-z0-9]++)*+(?![\w@-])"
+LEAST_LETTERS = 6
+#: The two words before a value, or a name with a colon or equals sign, read backwards.
+CUE_REVERSED = r"^(?:[\"']?\s?[=:]\s?[^\s=:]++|\s++\S++\s++\S++)"
 KINDS = ("email", "ip", "card", "phone")
 
 #: Distinct known values that a pattern must precede, and their least share of all values after it.
 LEAST_KNOWN, LEAST_SHARE = 3, 0.6
-ROUNDS = 3
 
-_SPANS = "array<struct<start:int,stop:int,value:string>>"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 
-def _spans(text: Column, pattern: str) -> Column:
-    """Start, end and text of every match, in code points."""
-    pieces = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
-    )
-    none = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {_SPANS})").alias("spans"))
+def _matches(text: Column, kind: str, pattern: str) -> Column:
+    """Every match in a text, the length of the text since the one before, and the pattern it stands after."""
+    gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
-    def add(found: Column, piece: Column) -> Column:
-        start = found["at"] + F.length(piece["gap"])
-        stop = start + F.coalesce(F.length(piece["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), stop.alias("stop"), piece["value"].alias("value"))
-        spans = F.when(piece["value"].isNull(), found["spans"]).otherwise(F.concat(found["spans"], F.array(span)))
-        return F.struct(stop.alias("at"), spans.alias("spans"))
+    def match(piece: Column, place: Column) -> Column:
+        before = F.concat(F.when(place > 0, "# ").otherwise(""), piece["gap"])  # "#" for the value before
+        cue = F.lower(F.reverse(F.regexp_extract(F.reverse(before), CUE_REVERSED, 0)))
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            place.alias("place"),
+            F.length(piece["gap"]).alias("gap"),
+            piece["value"].alias("value"),
+            F.when(piece["value"].isNotNull(), cue).alias("cue"),
+        )
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, none, add)["spans"]).otherwise(none["spans"])
+    found = F.transform(F.arrays_zip(gaps.alias("gap"), values.alias("value")), match)
+    return F.filter(found, lambda m: m["value"].isNotNull())
 
 
 def _passes_luhn(value: Column) -> Column:
@@ -63,46 +68,63 @@ def _passes_luhn(value: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
-def known_formats(text: Column) -> dict[str, Column]:
-    """The spans of emails, IP addresses, card and phone numbers in a text."""
-
-    def digits(value: Column) -> Column:
-        return F.length(F.regexp_replace(value, "[^0-9]", ""))
-
-    return {
-        "email": F.when(text.contains("@"), _spans(text, EMAIL)).otherwise(F.expr(f"cast(array() as {_SPANS})")),
-        "ip": F.filter(_spans(text, IP), lambda s: s["value"].rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
-        "card": F.filter(_spans(text, CARD), lambda s: _passes_luhn(s["value"])),
-        "phone": F.filter(_spans(text, PHONE), lambda s: digits(s["value"]).between(9, 15)),
-    }
-
-
-def _with_cues(spans: Column, text: Column, known: bool) -> Column:
-    """The spans with the pattern before each."""
+def _is_valid(kind: Column, value: Column) -> Column:
+    """Whether a match has what its form alone doesn't tell."""
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    return (
+        F.when(kind == "ip", value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"))
+        .when(kind == "card", _passes_luhn(value))
+        .when(kind == "phone", digits.between(9, 15))
+        .when(kind == "other", F.length(value) >= LEAST_LETTERS)
+        .otherwise(True)
+    )
 
-    def cue(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - CUE_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CUE_CHARS)))
-        found = F.lower(F.regexp_extract(before, CUE, 0))
-        return F.struct(span["start"], span["stop"], F.lower(span["value"]).alias("value"), found.alias("cue"), F.lit(known).alias("known"))
 
-    return F.transform(spans, cue)
+def _mentions(documents: DataFrame) -> DataFrame:
+    """One row per row of ``documents``, without a kind, and one per match, with its place."""
+    text = F.col("text")
+    matches = [
+        F.when(text.contains("@"), _matches(text, "email", EMAIL)),
+        *(_matches(text, *x) for x in (("ip", IP), ("card", CARD), ("phone", PHONE), ("other", IDENTIFIER))),
+    ]
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
+    each = F.concat(*(F.coalesce(m, F.array()) for m in matches), F.array(F.lit(None)))
+    rows = rows.select("row", "doc_id", F.explode(each).alias("m"))
+    # numbers of rows hold for this one run, so they are stored before anything else reads them
+    rows = store(rows.select("row", "doc_id", "m.*"), "text_matches")
+    so_far = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("stop", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
+    rows = rows.withColumn("start", F.col("stop") - F.length("value"))
+    return rows.where(F.col("kind").isNull() | _is_valid(F.col("kind"), F.col("value"))).drop("gap", "place")
+
+
+def _apart(mentions: DataFrame) -> DataFrame:
+    """``mentions`` without the words that overlap a known format."""
+    known = F.col("kind") != "other"
+    forward = Window.partitionBy("row").orderBy("start", (~known).cast("int")).rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy("row").orderBy(F.desc("start"), known.cast("int").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = mentions.withColumn("last_stop", F.max(F.when(known, F.col("stop"))).over(forward))
+    placed = placed.withColumn("next_start", F.min(F.when(known, F.col("start"))).over(backward))
+    overlaps = (F.col("last_stop") > F.col("start")) | (F.col("next_start") < F.col("stop"))
+    return placed.where(F.col("kind").isNull() | known | ~F.coalesce(overlaps, F.lit(False))).drop("last_stop", "next_start")
 
 
 def trusted_cues(mentions: DataFrame) -> DataFrame:
-    """Patterns of ``mentions`` (cue, value, known) that mark personal data, after ``ROUNDS`` rounds."""
+    """Patterns of ``mentions`` (cue, value, known) that mark personal data, once no more are found."""
     graph = mentions.where("cue != ''").groupBy("cue", "value").agg(F.max("known").alias("known"))
     useful = graph.groupBy("cue").agg(F.count("*").alias("values")).where(F.col("values") >= LEAST_KNOWN)
     graph = store(graph.join(useful, "cue"), "identifier_graph")
-    cues = None
-    for _ in range(ROUNDS):
-        now = graph
-        if cues is not None:
-            reached = graph.join(cues, "cue").select("value").distinct().withColumn("reached", F.lit(True))
-            now = graph.join(reached, "value", "left").withColumn("known", F.col("known") | F.coalesce("reached", F.lit(False)))
+    cues, before, now = None, -1, graph
+    while True:
         scores = now.groupBy("cue").agg(F.count_if("known").alias("found"), F.first("values").alias("values"))
         trusted = scores.where((F.col("found") >= LEAST_KNOWN) & (F.col("found") >= LEAST_SHARE * F.col("values")))
         cues = store(trusted.select("cue"), "trusted_cues")
-    return cues
+        found = cues.count()
+        if found == before:  # trust only ever grows
+            return cues
+        before = found
+        reached = graph.join(cues, "cue").select("value").distinct().withColumn("reached", F.lit(True))
+        now = graph.join(reached, "value", "left").withColumn("known", F.col("known") | F.coalesce("reached", F.lit(False)))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -110,20 +132,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Returns one row per row: doc_id, the spans (start, stop, value) of each of
     ``KINDS``, and in ``other`` those that only their surroundings give away.
-    Spans count code points, the end exclusive. Null texts are empty. Rows with
-    one doc_id should be one document, for they share what is in ``other``.
+    Spans count code points, the end exclusive. Null texts are empty, rows may
+    repeat, and an empty table gives no rows.
     """
-    text = F.coalesce("text", F.lit(""))
-    found = documents.select("doc_id", text.alias("text")).select("doc_id", "text", *[c.alias(k) for k, c in known_formats(F.col("text")).items()])
-    base = F.concat(*KINDS)
-    words = F.filter(
-        _spans(F.col("text"), IDENTIFIER),
-        lambda w: ~F.exists(base, lambda b: (b["start"] < w["stop"]) & (w["start"] < b["stop"])),
-    )
-    mentions = F.concat(_with_cues(base, F.col("text"), True), _with_cues(words, F.col("text"), False))
-    found = store(found.select("doc_id", *KINDS, mentions.alias("mentions")), "personal_data")
-    mentions = found.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
-    unseen = mentions.where(~F.col("known")).join(trusted_cues(mentions.select("cue", "value", "known")), "cue")
-    unseen = unseen.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop", "value"))).alias("other"))
-    nothing = F.expr(f"cast(array() as {_SPANS})")
-    return found.drop("mentions").join(unseen, "doc_id", "left").withColumn("other", F.coalesce("other", nothing))
+    mentions = store(_apart(_mentions(documents)), "personal_data")
+    named = mentions.where("kind is not null").select("cue", F.lower("value").alias("value"), (F.col("kind") != "other").alias("known"))
+    trusted = trusted_cues(named).withColumn("trusted", F.lit(True))
+    judged = mentions.join(trusted, "cue", "left").where("kind is null or kind != 'other' or trusted")
+    span = F.struct("start", "stop", "value")
+    spans = [F.array_sort(F.collect_list(F.when(F.col("kind") == kind, span))).alias(kind) for kind in (*KINDS, "other")]
+    return judged.groupBy("row", "doc_id").agg(*spans).drop("row")
