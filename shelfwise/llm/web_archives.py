@@ -211,7 +211,8 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     columns = "page_id string, url string, record_type string, refers_to string"
-    spread = packages.select("path").repartition("path")  # a package is a task's smallest share of work
+    # a task for each package; without their number, tasks would follow the size of the list of paths
+    spread = packages.select("path").repartition(max(1, packages.count()))
     return spread.mapInArrow(read, f"{columns}, payload_bytes bigint, payload_digest string, payload string")
 
 
