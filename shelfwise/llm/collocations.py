@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.stored import store
+from shelfwise.llm.stored import few_rows_at_once, store
 from shelfwise.llm.words import Words, alphabet, in_slices, mix, spelled, split, summed
 from shelfwise.session import ship_code
 
@@ -216,10 +216,11 @@ def find_collocations(
     texts = documents.select("text", "lang")
     words = texts.mapInArrow(_word_counts, "w1 bigint, lang string, word string, count bigint")
     words = words.groupBy("w1", "lang", "word").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
-    words = store(words, "phrases_of_1")
-    counts = {1: words.where("word != ''")}
-    for length in range(2, longest + 1):
-        counts[length] = _phrase_counts(texts, counts[length - 1], length, least)
+    with few_rows_at_once(documents.sparkSession):
+        words = store(words, "phrases_of_1")
+        counts = {1: words.where("word != ''")}
+        for length in range(2, longest + 1):
+            counts[length] = _phrase_counts(texts, counts[length - 1], length, least)
 
     found = []
     for length in range(2, longest + 1):

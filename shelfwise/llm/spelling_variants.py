@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.stored import store
+from shelfwise.llm.stored import few_rows_at_once, store
 from shelfwise.llm.words import SPACED_LOWER, in_slices, mix, spelled, split, summed
 from shelfwise.session import ship_code
 
@@ -187,7 +187,8 @@ def spelling_variants(documents: DataFrame, least: int = LEAST_COUNT) -> DataFra
     and empty texts have no words, and an empty table gives no rows.
     """
     ship_code(documents.sparkSession)
-    words = store(word_counts(documents, least), "word_counts")
+    with few_rows_at_once(documents.sparkSession):
+        words = store(word_counts(documents, least), "word_counts")
     pairs = store(_near_words(words), "near_words")
     both = pairs.select(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n"))
     both = both.union(pairs.select(F.col("b"), F.col("a"), F.col("a_n")))

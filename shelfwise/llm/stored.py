@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import run_dir
 
@@ -23,3 +26,15 @@ def store(df: DataFrame, name: str) -> DataFrame:
 def binaries(arrays: list[np.ndarray]) -> pa.Array:
     """One binary value for each array."""
     return pa.array([a.tobytes() for a in arrays], type=pa.binary())
+
+
+@contextmanager
+def few_rows_at_once(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Hand Python workers fewer rows at a time in the queries run meanwhile, as whole texts take much memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
