@@ -131,7 +131,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """All personal data in every text of ``documents`` (doc_id, text).
 
     Returns one row per row: doc_id, the spans (start, stop, value) of each of
-    ``KINDS``, and in ``other`` those that only their surroundings give away.
+    ``KINDS``, and in ``other`` those that only their surroundings give away,
+    with values in lower case, as they are compared.
     Spans count code points, the end exclusive. Null texts are empty, rows may
     repeat, and an empty table gives no rows.
     """
@@ -139,6 +140,6 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     named = mentions.where("kind is not null").select("cue", F.lower("value").alias("value"), (F.col("kind") != "other").alias("known"))
     trusted = trusted_cues(named).withColumn("trusted", F.lit(True))
     judged = mentions.join(trusted, "cue", "left").where("kind is null or kind != 'other' or trusted")
-    span = F.struct("start", "stop", "value")
+    span = F.struct("start", "stop", F.when(F.col("kind") == "other", F.lower("value")).otherwise(F.col("value")).alias("value"))
     spans = [F.array_sort(F.collect_list(F.when(F.col("kind") == kind, span))).alias(kind) for kind in (*KINDS, "other")]
     return judged.groupBy("row", "doc_id").agg(*spans).drop("row")
