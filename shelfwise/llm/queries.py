@@ -80,12 +80,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its toxicity, from a model that never saw the held-out fifth of the labels."""
+    """Per document: its toxicity, and whether its language's threshold rejects it.
+
+    The model never saw the held-out fifth of the labels.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     documents = _table(spark, folder, "documents")
     model = train_toxicity_model(documents, _table(spark, folder, "labels").where(~held_out))
-    scores = toxicity_scores(documents.select("doc_id", "text"), model)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return toxicity_scores(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "rejected")
 
 
 def web_archive_records(spark: SparkSession, folder: str) -> DataFrame:
