@@ -8,14 +8,17 @@ a shorter item), its words are hit and the item is found.
 
 Words are runs of letters, digits and characters outside ASCII, with A-Z read
 as a-z, so case and punctuation don't hide a passage. Null texts have no
-words. Items are compiled in shards of bounded size; each needs one more pass
-over the texts, so any number of items can be searched.
+words. Items are dealt into shards of bounded size, each compiled in a task of
+its own; each needs one more pass over the texts, so any number of items can be
+searched.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +32,8 @@ from shelfwise.llm.words import PLAIN_LOWER, Words, split
 from shelfwise.session import ship_code
 
 WINDOW_WORDS = 10
-#: Words compiled into one automaton (or one item, if longer); about 1 kB of memory each.
-SHARD_WORDS = 200_000
+#: Bytes of item texts compiled into one automaton, on average; a word of them takes about 1 kB of memory.
+SHARD_BYTES = 1_000_000
 
 MATCHES = "array<struct<start:int,stop:int>>"
 
@@ -44,7 +47,7 @@ class ItemAutomaton:
         self.link = [-1]
         self.length = [0]
         #: State -> window length -> items that have the window.
-        self.windows: dict[int, dict[int, set]] = defaultdict(lambda: defaultdict(set))
+        self.windows: dict[int, dict[int, set]] = defaultdict(dict)
         self.shortest = window_words
         self.vocabulary = np.empty(0, dtype=np.uint64)
         self.pairs = np.empty(0, dtype=np.uint64)
@@ -92,11 +95,10 @@ class ItemAutomaton:
                 if at + 1 >= size:
                     while self.length[self.link[state]] >= size:
                         state = self.link[state]
-                    self.windows[state][size].add(item)
+                    self.windows[state].setdefault(size, set()).add(item)
         self.nearest = [-1] * len(self.link)
         for state in sorted(range(len(self.link)), key=self.length.__getitem__):
             self.nearest[state] = state if state in self.windows else self.nearest[self.link[state]] if state else -1
-        self.windows = {state: dict(found) for state, found in self.windows.items()}
         self.vocabulary = np.unique(np.array([w for _, words in items for w in words], dtype=np.uint64))
         self.pairs = np.unique(np.array([_pair(a, b) for _, x in items for a, b in zip(x, x[1:])], dtype=np.uint64))
         return self
@@ -187,20 +189,34 @@ def _search_texts(texts: pa.Array, automaton: ItemAutomaton) -> tuple[list[int],
     return counts, spans, items
 
 
-def _item_shards(items: DataFrame, window_words: int) -> Iterator[ItemAutomaton]:
-    """One automaton after another, each with at most ``SHARD_WORDS`` words or one item."""
-    shard, size = [], 0
-    rows = items.select("item_id", "text").where("text is not null").toLocalIterator()
-    for item, text in rows:
-        hashes = [h for words in split(pa.array([text]), PLAIN_LOWER) for h in words.hashes.tolist()]
-        if not hashes:
-            continue
-        if shard and size + len(hashes) > SHARD_WORDS:
-            yield ItemAutomaton(window_words).compile(shard)
-            shard, size = [], 0
-        shard.append((item, hashes))
-        size += len(hashes)
-    yield ItemAutomaton(window_words).compile(shard)
+def _compiled(items: DataFrame, window_words: int) -> Iterator[bytes]:
+    """One pickled automaton after another, each of a shard of the items; one without items if there are none."""
+    items = items.select("item_id", "text").where("text is not null").distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(1 + size // SHARD_BYTES)))
+
+    def compile_items(table: pa.Table) -> pa.Table:
+        found = []
+        for batch in table.to_batches():
+            for words in split(batch["text"], PLAIN_LOWER):
+                for row, (first, after) in enumerate(zip(words.bounds[:-1], words.bounds[1:]), words.first_row):
+                    if after > first:
+                        found.append((batch["item_id"][row].as_py(), words.hashes[first:after].tolist()))
+        return pa.table({"automaton": pa.array([pickle.dumps(ItemAutomaton(window_words).compile(found))], pa.binary())})
+
+    compiled = store(shards.groupBy("shard").applyInArrow(compile_items, "automaton binary"), "item_automata")
+    empty = True
+    for row in compiled.toLocalIterator():
+        empty = False
+        yield bytes(row.automaton)
+    if empty:
+        yield pickle.dumps(ItemAutomaton(window_words).compile([]))
+
+
+@lru_cache(maxsize=1)
+def _loaded(automaton: bytes) -> ItemAutomaton:
+    """The automaton, unpickled once in each Python worker."""
+    return pickle.loads(automaton)
 
 
 def _search(documents: DataFrame, items: DataFrame, window_words: int, finish: Callable) -> DataFrame:
@@ -218,16 +234,17 @@ def _search(documents: DataFrame, items: DataFrame, window_words: int, finish: C
         F.array().cast(T.ArrayType(items.schema["item_id"].dataType)).alias("item_ids"),
     )
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in found.schema])
-    shards = _item_shards(items, window_words)
+    shards = _compiled(items, window_words)
     shard = next(shards)
     while shard:
         following = next(shards, None)
         sent = spark.sparkContext.broadcast(shard)
 
         def search(batches: Iterator[pa.RecordBatch], sent=sent, last=following is None) -> Iterator[pa.RecordBatch]:
+            automaton = _loaded(sent.value)
             for batch in batches:
                 texts, matches, item_ids = batch["text"], batch["matches"], batch["item_ids"]
-                counts, spans, ids = _search_texts(texts, sent.value)
+                counts, spans, ids = _search_texts(texts, automaton)
                 if spans:
                     was, had = matches.to_pylist(), item_ids.to_pylist()
                     for row, new in spans.items():
