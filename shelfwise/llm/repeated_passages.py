@@ -7,9 +7,10 @@ all words in it are removed. The search goes in three passes:
    lowest, so equal windows have equal anchors. Anchors are counted over all
    texts, and those that recur are marked in a bitmap of fixed size.
 2. The stretches of text around recurring anchors are dealt out by anchor.
-   Each shard compiles the passages of its stretches into an Aho-Corasick
-   automaton over whole words and streams all its stretches through it, which
-   finds every occurrence of every passage. All but the first are repeated.
+   Each shard picks the windows whose hash recurs among its stretches, compiles
+   them into an Aho-Corasick automaton over whole words and streams the
+   stretches that have any through it, which finds every occurrence of every
+   passage. All but the first are repeated.
    A common phrase has other neighbours in each text, so the stretches around
    a frequent anchor are dealt out as single windows instead, each by its own
    words: equal windows meet, and different ones spread over many shards.
@@ -99,6 +100,24 @@ def _marked(marks: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return marks[bits >> 3] >> (bits & 7).astype(np.uint8) & 1
 
 
+def _recurring(texts: list[bytes], window_words: int) -> tuple[list[int], list[int]]:
+    """The windows that may stand at several places of ``texts``: the text of each, and its first word there.
+
+    They are told by their hashes, so none that recurs is missed.
+    """
+    hashes, rows, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for words in split(pa.array(texts, pa.binary()), SPACED):
+        found = windows(words.hashes, window_words)
+        row, first = words.rows()[: len(found)], np.arange(len(found))
+        inside = first + window_words <= words.bounds[1:][row]
+        hashes.append(found[inside])
+        rows.append(row[inside] + words.first_row)
+        starts.append((first - words.bounds[row])[inside])
+    _, place, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    again = times[place] > 1
+    return np.concatenate(rows)[again].tolist(), np.concatenate(starts)[again].tolist()
+
+
 def _cover(spans: list[tuple], doc_id: int | str, start: int, stop: int) -> None:
     """Add a span, as part of the last one if they touch."""
     if spans and spans[-1][0] == doc_id and spans[-1][1] <= start <= spans[-1][2]:
@@ -180,15 +199,18 @@ def _repeated(documents: DataFrame, window_words: int) -> DataFrame:
         if table["shard"][0].as_py() >= first_of_windows:
             firsts = {}  # equal windows have equal texts, so all are found
 
+        texts, places = list(firsts), list(firsts.values())
+        rows, starts = _recurring(texts, window_words)
         numbers: dict[bytes, int] = {}
-        coded = [tuple([numbers.setdefault(w, len(numbers)) for w in text.split()]) for text in firsts]
+        coded = {i: tuple([numbers.setdefault(w, len(numbers)) for w in texts[i].split()]) for i in dict.fromkeys(rows)}
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for (doc_id, start, _, _), text in zip(reversed(firsts.values()), reversed(coded)):
-            for i in range(len(text) - window_words, -1, -1):
-                automaton.add_word(text[i : i + window_words], (doc_id, start + i))  # the earliest comes last and stays
+        for i, at in zip(reversed(rows), reversed(starts)):
+            doc_id, start = places[i][:2]
+            automaton.add_word(coded[i][at : at + window_words], (doc_id, start + at))  # the earliest comes last and stays
         if coded:
             automaton.make_automaton()
-        for (doc_id, start, _, _), text in zip(firsts.values(), coded):
+        for i, text in coded.items():
+            doc_id, start = places[i][:2]
             for last, first in automaton.iter(text):
                 at = start + last + 1 - window_words
                 if first != (doc_id, at):
