@@ -159,7 +159,7 @@ def _merged_lists(words: DataFrame) -> DataFrame:
 
 def _near_words(words: DataFrame) -> DataFrame:
     """The pairs of words one edit apart, each once, with their counts."""
-    lists = _merged_lists(words)
+    lists = _merged_lists(words).hint("merge")  # many times the size of the words, which Spark's estimate goes by
     x, y = lists.alias("x"), lists.alias("y")
     pairs = x.join(y, "grams").where("x.word < y.word and (x.taken or y.taken) and levenshtein(x.word, y.word, 1) = 1")
     return pairs.select(F.col("x.word").alias("a"), F.col("y.word").alias("b"), F.col("x.n").alias("a_n"), F.col("y.n").alias("b_n")).distinct()
@@ -170,7 +170,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     roots = forms.select("word", F.col("form").alias("root"))
     while True:
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = store(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "last_forms")
+        moved = store(roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "last_forms")
         roots = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return roots
@@ -193,7 +193,7 @@ def spelling_variants(documents: DataFrame, least: int = LEAST_COUNT) -> DataFra
     both = pairs.select(F.col("a").alias("word"), F.col("b").alias("near"), F.col("b_n").alias("near_n"))
     both = both.union(pairs.select(F.col("b"), F.col("a"), F.col("a_n")))
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    found = words.join(best, "word", "left").withColumn("is_form", -F.col("best.less") >= TIMES * F.col("n"))
+    found = words.join(best.hint("merge"), "word", "left").withColumn("is_form", -F.col("best.less") >= TIMES * F.col("n"))
     found = store(
         found.select(
             "word",
@@ -205,4 +205,4 @@ def spelling_variants(documents: DataFrame, least: int = LEAST_COUNT) -> DataFra
         "word_forms",
     )
     roots = _last_forms(found.where("form is not null"))
-    return found.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return found.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))

@@ -6,7 +6,8 @@ import random
 import re
 from collections import Counter
 
-from shelfwise.llm.spelling_variants import spelling_variants
+from shelfwise.llm.spelling_variants import _near_words, spelling_variants
+from shelfwise.llm.stored import store
 
 rng = random.Random(13)
 COLUMNS = ["word", "n", "n_near", "form", "form_n", "root"]
@@ -54,3 +55,10 @@ def test_equals_all_pairs(spark):
     assert found == expected(texts)
     assert sum(r[3] is not None for r in found) > 50
     assert spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_no_list_of_words_is_sent_to_every_executor(spark, capsys):
+    words = spark.createDataFrame([("green", 9), ("greem", 3), ("house", 5)], "word string, n long")
+    _near_words(store(words, "words")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
