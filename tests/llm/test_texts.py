@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm import decontamination, repeated_passages, toxicity
@@ -216,15 +217,26 @@ def test_toxic_words_are_learned_and_held_out_texts_scored(spark):
 
 
 def test_long_texts_are_trained_on_within_the_bound_of_all_characters(spark, monkeypatch):
-    # made up: only long texts show what the word "vile" means; one text is larger than the whole sample may be
+    # made up: only long texts show what the word "vile" means; one text is larger than a part for one task should be
     texts = [edited(rng.choice(BASE), 5) * 20 + (" vile" if i % 2 else "") for i in range(120)] + ["word " * 400_000]
     documents = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(80)] + [(120, 1)], "doc_id long, toxic int")
-    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 1_000_000)
+    monkeypatch.setattr(toxicity, "PART_CHARS", 1_000_000)
     scores = {r.doc_id: r.score for r in toxicity_scores(documents, train_toxicity_model(documents, labels)).collect()}
     assert sum((scores[i] >= 0.5) == bool(i % 2) for i in range(80, 120)) >= 36
 
 
+def test_toxic_words_are_learned_from_every_labelled_text(spark):
+    # made up: 5,000 texts of each class; toxic ones have the word "vile" or, in the last third by the hash of their ids, "foul"
+    ids = spark.range(10_000).withColumn("part", F.ntile(3).over(Window.partitionBy(F.col("id") % 2).orderBy(F.xxhash64("id"))))
+    word = F.when(F.col("id") % 2 == 0, "calm").when(F.col("part") == 3, "foul").otherwise("vile")
+    documents = ids.select(F.col("id").alias("doc_id"), F.concat(F.lit("this is "), word, F.lit(" talk")).alias("text"), F.lit("en").alias("lang"))
+    labels = documents.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    others = spark.createDataFrame([(1, "some foul talk", "en"), (2, "some vile talk", "en"), (3, "some calm talk", "en")], documents.schema)
+    found = toxicity_scores(others, train_toxicity_model(documents, labels)).orderBy("doc_id").collect()
+    assert [r.score >= 0.5 for r in found] == [True, True, False]
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
