@@ -226,17 +226,26 @@ def test_long_texts_are_trained_on_within_the_bound_of_all_characters(spark, mon
     assert sum((scores[i] >= 0.5) == bool(i % 2) for i in range(80, 120)) >= 36
 
 
-def test_toxic_words_are_learned_from_every_labelled_text(spark):
+def many_labelled(spark):
     # made up: 5,000 texts of each class; toxic ones have the word "vile" or, in the last third by the hash of their ids, "foul"
     ids = spark.range(10_000).withColumn("part", F.ntile(3).over(Window.partitionBy(F.col("id") % 2).orderBy(F.xxhash64("id"))))
     word = F.when(F.col("id") % 2 == 0, "calm").when(F.col("part") == 3, "foul").otherwise("vile")
     documents = ids.select(F.col("id").alias("doc_id"), F.concat(F.lit("this is "), word, F.lit(" talk")).alias("text"), F.lit("en").alias("lang"))
-    labels = documents.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    return documents, documents.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+
+
+def test_toxic_words_are_learned_from_every_labelled_text(spark):
+    documents, labels = many_labelled(spark)
     others = spark.createDataFrame([(1, "some foul talk", "en"), (2, "some vile talk", "en"), (3, "some calm talk", "en")], documents.schema)
     found = toxicity_scores(others, train_toxicity_model(documents, labels)).orderBy("doc_id").collect()
     assert [r.score >= 0.5 for r in found] == [True, True, False]
 
 
+def test_toxic_texts_are_dropped_by_what_every_labelled_text_shows(spark):
+    kept = drop_toxic(*many_labelled(spark)).groupBy("text").count().collect()
+    assert [tuple(r) for r in kept] == [("this is calm talk", 5000)]
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
