@@ -246,6 +246,14 @@ def test_toxic_texts_are_dropped_by_what_every_labelled_text_shows(spark):
     assert [tuple(r) for r in kept] == [("this is calm talk", 5000)]
 
 
+def test_every_labelled_text_counts_for_the_thresholds(spark):
+    # made up: each language has one toxic text, with the word "vile", and one clean text
+    rows = [(i, f"this is {'vile' if i % 2 else 'calm'} talk", f"l{i // 2}", i % 2) for i in range(120)]
+    marked = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = train_toxicity_model(marked.drop("toxic"), marked.select("doc_id", "toxic"))
+    assert set(model.thresholds) == {f"l{i}" for i in range(60)}
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
