@@ -254,6 +254,15 @@ def test_every_labelled_text_counts_for_the_thresholds(spark):
     assert set(model.thresholds) == {f"l{i}" for i in range(60)}
 
 
+def test_few_texts_without_a_label_are_moved(spark):
+    ids = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    labels = ids.where("doc_id % 10 = 3").select("doc_id")
+    found = toxicity._mostly_labelled(ids, labels)
+    assert found.columns == ids.columns
+    assert found.join(labels, "doc_id").count() == 10_000
+    assert found.count() < 10_500
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
