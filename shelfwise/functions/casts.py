@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import _col, trim_ws
+from shelfwise.functions.text import _col, strip_ends, trim_ws
 
 DECIMAL_TYPE = "decimal(38,9)"
 
@@ -22,8 +22,8 @@ FLOAT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def whole_number(c: Column | str) -> Column:
     """Whole-number text after trimming as a long; anything else is NULL."""
-    t = trim_ws(c)
-    return F.when(t.rlike(WHOLE_NUMBER), t.try_cast("long"))
+    c, t = _col(c), strip_ends(c)
+    return F.coalesce(*[F.when(x.rlike(WHOLE_NUMBER), x.try_cast("long")) for x in (c, t)])  # few need trimming
 
 
 def decimal_number(c: Column | str) -> Column:

@@ -34,8 +34,9 @@ def _last_index(s: Column, ch: str) -> Column:
 
 def parse_money_comma_decimal(c: Column | str) -> Column:
     """Keep digits, ``.``, ``,`` and ``-``; every comma becomes a dot; NULL unless a plain number."""
-    s = F.translate(_keep_number_chars(_col(c)), ",", ".")
-    return _to_decimal(s)
+    c = _col(c)
+    s = F.translate(_keep_number_chars(c), ",", ".")
+    return F.coalesce(_to_decimal(c), _to_decimal(s))  # a plain number has nothing to strip
 
 
 def parse_money_separator_aware(c: Column | str) -> Column:

@@ -38,7 +38,7 @@ def _instant_forms(c: Column, day: str = "yyyy-MM-dd") -> list[Column]:
 
 
 def _money_forms(c: Column) -> list[Column]:
-    amount = F.format_string("%.2f", c.cast("double"))
+    amount = c.cast("decimal(38,2)").cast("string")
     return [amount, F.translate(amount, ".", ","), F.concat(F.lit(" "), amount)]
 
 
@@ -76,13 +76,13 @@ def dirty_columns(df: DataFrame, spec: Mapping[str, str], seed_cols: Sequence[st
 
     ``per_mille`` of the rows take one of the unusual forms of their kind, all equally often.
     """
-    out = df
+    rendered = {}
     for name, kind in spec.items():
         usual, *others = FORMS[kind](F.col(name))
         draw = bucket(seed_cols, name)
         unusual = F.get(F.array(*others), (draw % len(others)).cast("int"))
-        out = out.withColumn(f"{name}_raw", F.when(draw < per_mille, unusual).otherwise(usual))
-    return out
+        rendered[f"{name}_raw"] = F.when(draw < per_mille, unusual).otherwise(usual)
+    return df.withColumns(rendered)
 
 
 def stamp_audit_columns(

@@ -17,7 +17,7 @@ from shelfwise.functions.money import parse_money_comma_decimal, parse_money_sep
 from shelfwise.functions.timestamps import parse_day_first, parse_month_first
 from shelfwise.plans import audits, defects, followups, forecast, purchasing, reports, risk, staging
 from shelfwise.plans.lineage import SupplyChain
-from shelfwise.session import configure, run_dir
+from shelfwise.session import configure, cut_lineage, run_dir
 from shelfwise.sources.feeds import feed_schema, read_csv, read_feed, write_csv
 from shelfwise.sources.tables import publish_run
 
@@ -305,14 +305,26 @@ def csv_feed_round_trip_job(spark: SparkSession, feeds_dir: str, feed: str = "ra
 # ----------------------------------------------------------------------------- dirty stand-in feeds
 
 
+def _for_valid_rows(spark: SparkSession, feeds_dir: str) -> SupplyChain:
+    """For jobs that read the valid rows of each clean table once: few of the tables need storing.
+
+    Receipts read purchase orders too. The others are not deduplicated, so Spark
+    would move the test for valid rows before the typing and type every row twice.
+    """
+    chain = SupplyChain(spark, feeds_dir)
+    for name in ("clean_purchase_orders", "clean_fulfillments", "clean_movements", "clean_shipments"):
+        setattr(chain, name, cut_lineage(getattr(chain, name)))
+    return chain
+
+
 def dirty_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The valid clean rows of all feeds rendered back as messy ``_raw`` text (dates, money, ids, statuses, names, tokens)."""
-    return defects.all_feeds(defects.valid_feeds(SupplyChain(spark, feeds_dir, share_clean=True)))
+    return defects.all_feeds(defects.valid_feeds(_for_valid_rows(spark, feeds_dir)))
 
 
 def stamp_audit_columns_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """All raw feeds rebuilt from their valid clean rows with freshly stamped audit columns."""
-    return defects.all_feeds(defects.stamped_feeds(SupplyChain(spark, feeds_dir, share_clean=True)))
+    return defects.all_feeds(defects.stamped_feeds(_for_valid_rows(spark, feeds_dir)))
 
 
 def inject_anomalies_job(spark: SparkSession, feeds_dir: str) -> DataFrame:

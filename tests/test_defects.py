@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.plans import defects, staging
 from shelfwise.plans.jobs import dirty_columns_job, inject_anomalies_job, stamp_audit_columns_job
 from shelfwise.plans.lineage import SupplyChain
-from shelfwise.session import cut_lineage
+from shelfwise.session import cut_lineage, ensure_checkpoint_dir
 from shelfwise.sources.feeds import AUDIT_COLUMNS, FEED_COLUMNS
 
 
@@ -34,6 +34,13 @@ def test_every_feed_is_rebuilt_with_its_own_columns(spark, data_dir):
     assert found.where(F.greatest(*[F.col(c).isNull() for c in AUDIT_COLUMNS])).isEmpty()
 
 
+def test_tables_that_are_read_once_are_not_stored(spark, data_dir):
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    stored = {*os.listdir(folder)}
+    dirty_columns_job(spark, os.path.join(data_dir, "sf0.001"))
+    assert len({*os.listdir(folder)} - stored) <= 5  # of twelve
+
+
 def test_cleaning_reads_rebuilt_feeds_back(stamped):
     types = {
         "raw_sales_orders": staging.SALES_TYPES, "raw_fulfillment_events": staging.FULFILLMENT_TYPES,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from shelfwise.functions import text, timestamps
 from shelfwise.functions.money import parse_money
 from shelfwise.functions.timestamps import parse_timestamps
 
@@ -73,3 +74,17 @@ def test_money_separator_aware(spark):
     assert got[4] == Decimal("1234567")
     assert got[5] == Decimal("7.25")
     assert got[6] is None
+
+
+def test_white_space_is_stripped_from_either_end(spark):
+    inner = ["a", "a b", "é", "\x7f", "aé", ""]
+    texts = [f"{left}{x}{right}" for x in inner for ws in text.WHITESPACE for left, right in (("", ""), (ws, ""), ("", ws), (ws, ws))]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", text.trim_ws("t").alias("trimmed"))
+    assert [r.trimmed for r in df.collect()] == [t.strip(text.WHITESPACE) for t in texts]
+
+
+def test_usual_instants_need_no_trimming(spark):
+    rows = spark.createDataFrame([("2025-03-04 05:06:07",), (" 2025-03-04 05:06:07\t",), ("2025-02-30 05:06:07",), ("0000-03-04 05:06:07",)], "t string")
+    for profile in (timestamps.parse_day_first, timestamps.parse_month_first, timestamps.parse_zoneless):
+        found = [r[0] for r in rows.select(profile("t").cast("string")).collect()]
+        assert found == ["2025-03-04 05:06:07", "2025-03-04 05:06:07", None, None]

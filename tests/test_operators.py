@@ -107,3 +107,9 @@ def test_repair_versions_closes_overlaps(spark):
         ("s2", None): (None, True, "MISSING_START_DATE"),
         ("s3", _ts(4)): (_ts(2), True, "END_BEFORE_START"),
     }
+
+
+def test_keep_latest_sorts_by_a_number_first(spark):
+    df = spark.createDataFrame([("order-1", _ts(1)), ("order-2", _ts(1))], "k string, record_updated_at timestamp")
+    plan = keep_latest(df, ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64(k" in plan
