@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.dedupe import keep_latest
+from shelfwise.plans import staging
 from shelfwise.plans.lineage import SupplyChain
 from shelfwise.session import configure, work_dir
 from shelfwise.sources.feeds import read_feed
@@ -53,6 +55,16 @@ MART_FEEDS = (
 LOAD = "ingestion_timestamp"
 
 
+def _large_clean() -> dict[str, list[Column | str] | None]:
+    """Clean tables that a refresh stores, so that a load only adds to them; with their key if they are deduplicated."""
+    return {
+        "clean_sales": list(staging.SALES_KEY),
+        "clean_movements": None,
+        "clean_snapshots": staging.snapshot_key(),
+        "clean_purchase_orders": list(staging.PO_KEY),
+    }
+
+
 def _write(refresh: Refresh, chain: SupplyChain, tables: dict[str, str]) -> None:
     """Store tables in order; later ones are made from what is stored."""
     for name, step in tables.items():
@@ -92,12 +104,20 @@ def newest_load(spark: SparkSession, feeds_dir: str) -> str | None:
     return reduce(DataFrame.union, loads).agg(F.max(LOAD)).first()[0]
 
 
-def _publish_marts(tables: PublishedTables, feeds_dir: str, rows: Column | None) -> dict[str, DataFrame]:
-    """Build the marts from some rows of the feeds, publish them and return them as stored."""
+def with_load(clean: DataFrame, load: DataFrame, keys: list[Column | str] | None) -> DataFrame:
+    """A clean table and the clean rows of a later load as one clean table.
+
+    The newest state of a key among all rows is the newest of those two, so
+    earlier rows need not be typed again.
+    """
+    rows = clean.unionByName(load)
+    return keep_latest(rows, keys) if keys else rows
+
+
+def _publish_marts(tables: PublishedTables, chain: SupplyChain) -> dict[str, DataFrame]:
+    """Build the marts, publish them and return them as stored."""
     refresh = tables.refresh()
-    chain = SupplyChain(tables.spark, feeds_dir, materialize=False, rows=rows)
-    for clean in ("clean_sales", "clean_movements", "clean_purchase_orders", "clean_warehouses"):
-        chain.__dict__[clean] = refresh.write(getattr(chain, clean), clean)
+    _write(refresh, chain, {name: name for name in (*_large_clean(), "clean_warehouses")})
     _write(refresh, chain, MARTS)
     refresh.publish()
     return {name: tables.read(name) for name in MARTS}
@@ -125,9 +145,13 @@ def refresh_marts(spark: SparkSession, feeds_dir: str, out_dir: str) -> DataFram
     """
     configure(spark)
     tables = PublishedTables(spark, out_dir)
-    newest = newest_load(spark, feeds_dir)
-    before = _publish_marts(tables, feeds_dir, ~F.col(LOAD).eqNullSafe(F.lit(newest)))
-    after = _publish_marts(tables, feeds_dir, None)
+    is_newest = F.col(LOAD).eqNullSafe(F.lit(newest_load(spark, feeds_dir)))
+    before = _publish_marts(tables, SupplyChain(spark, feeds_dir, materialize=False, rows=~is_newest))
+    load = SupplyChain(spark, feeds_dir, materialize=False, rows=is_newest)
+    chain = SupplyChain(spark, feeds_dir, materialize=False)
+    for name, keys in _large_clean().items():
+        chain.__dict__[name] = with_load(tables.read(name), getattr(load, name), keys)
+    after = _publish_marts(tables, chain)
     return reduce(DataFrame.union, [changed_rows(before[name], after[name], name) for name in MARTS])
 
 

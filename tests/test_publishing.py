@@ -6,9 +6,11 @@ import os
 
 import pytest
 
-from shelfwise.plans.pipeline import MARTS, build_marts, changed_rows, publish_clean_views, refresh_marts
+from shelfwise.plans.pipeline import MARTS, build_marts, changed_rows, publish_clean_views, refresh_marts, with_load
+from shelfwise.plans import staging
 from shelfwise.plans.lineage import SupplyChain
 from shelfwise.session import run_dir
+from shelfwise.sources.feeds import feed_schema
 from shelfwise.sources.tables import PublishedTables
 
 
@@ -85,3 +87,15 @@ def test_newest_load_is_reported(spark, data_dir):
     chain = SupplyChain(spark, feeds)
     for name in ("fact_sales", "recon_lead_times", "dim_product"):
         assert report[name].rows_after == getattr(chain, name).count()
+
+
+def test_load_is_added_to_clean_rows(spark):
+    def line(order, quantity, updated):  # made up for the test
+        return {"order_id_raw": order, "order_line_raw": "1", "fulfilled_qty_raw": quantity, "record_updated_at": updated}
+
+    old = [line("A", "1", "2025-01-01"), line("B", "2", "2025-01-03"), line(None, "3", "2025-01-01")]
+    new = [line("a ", "4", "2025-01-02"), line("B", "5", "2025-01-02"), line("C", "6", "2025-01-01"), line(None, "7", "2025-01-02")]
+    earlier, load, whole = (staging.clean_sales(spark.createDataFrame(rows, feed_schema("raw_sales_orders"))) for rows in (old, new, old + new))
+    found = with_load(earlier, load, list(staging.SALES_KEY))
+    assert sorted(map(str, found.collect())) == sorted(map(str, whole.collect()))
+    assert values(found.select("fulfilled_qty")) == [2, 4, 6, 7]
